@@ -11,8 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenworks.model import ORDER_HEADERS, ORDER_LINES, PRODUCTS
-from ovenworks.operators import cleaning, fact, reports
-from ovenworks.sources.raw import read_raw_tables
+from ovenworks.operators import cleaning, fact, feed, profiling, reports, validation
+from ovenworks.plans import etl, tables
+from ovenworks.session import work_dir
+from ovenworks.sources import till_csv
+from ovenworks.sources.raw import read_raw_tables, read_till_csv_lines
+from ovenworks.sources.stored_fact import read_fact_month
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,3 +192,133 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFram
 
 def stratified_order_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.stratified_order_sample(order_revenue(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Profiles and preview
+
+
+def profile_raw_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.profile_raw_order_lines(read_raw_tables(spark, base_dir).order_lines)
+
+
+def profile_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.profile_sales_fact(_fact(spark, base_dir))
+
+
+def preview_fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.preview_rows(_fact(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Feed checks
+
+
+def duplicate_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.duplicate_order_lines(read_raw_tables(spark, base_dir).order_lines)
+
+
+def conflicting_order_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.conflicting_order_headers(read_raw_tables(spark, base_dir).orders)
+
+
+def latest_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir).order_lines
+    return tables.upsert_latest(
+        spark, work_dir(spark, "latest_order_lines"), raw, "order_details_id", ["order_id", "pizza_id", "quantity"]
+    )
+
+
+def latest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir).orders
+    return tables.upsert_latest(spark, work_dir(spark, "latest_orders"), raw, "order_id", ["date", "time"])
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir)
+    return feed.late_arrivals(raw.order_lines, cleaning.clean_orders(raw.orders))
+
+
+def arrival_lag_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir)
+    return feed.arrival_lag_by_day(raw.order_lines, cleaning.clean_orders(raw.orders))
+
+
+def unknown_product_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir)
+    return feed.unknown_product_ids(raw.order_lines, cleaning.clean_products(raw.products))
+
+
+def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir)
+    return feed.orders_without_lines(cleaning.clean_orders(raw.orders), cleaning.clean_order_details(raw.order_lines))
+
+
+def catalog_price_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.catalog_price_conflicts(cleaning.clean_products(read_raw_tables(spark, base_dir).products))
+
+
+def ingredient_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.ingredient_vocabulary(cleaning.clean_product_types(read_raw_tables(spark, base_dir).product_types))
+
+
+def name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.name_collisions(cleaning.clean_product_types(read_raw_tables(spark, base_dir).product_types))
+
+
+def validate_raw_schemas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation.validate_raw_schemas(spark, base_dir)
+
+
+# ---------------------------------------------------------------------------------------------
+# Quarantine tables
+
+
+def quarantine_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir).order_lines
+    return tables.write_quarantine(spark, raw, ORDER_LINES, work_dir(spark, "quarantine/order_details"))
+
+
+def quarantine_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir).orders
+    return tables.write_quarantine(spark, raw, ORDER_HEADERS, work_dir(spark, "quarantine/pizza_orders"))
+
+
+def quarantine_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, base_dir).products
+    return tables.write_quarantine(spark, raw, PRODUCTS, work_dir(spark, "quarantine/pizzas"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Till CSV exports
+
+
+def parse_till_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return till_csv.parse_till_csv(read_till_csv_lines(spark, base_dir))
+
+
+def till_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return till_csv.till_file_summary(read_till_csv_lines(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# The ETL and analysis jobs
+
+
+def sales_etl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the ETL job into a fresh folder and returns the stored table."""
+    return etl.run_sales_etl(spark, read_raw_tables(spark, base_dir), work_dir(spark, "sales_etl")).stored
+
+
+def sales_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the ETL job, then the analysis job over the stored fact."""
+    output = work_dir(spark, "sales_etl")
+    etl.run_sales_etl(spark, read_raw_tables(spark, base_dir), output)
+    return etl.run_sales_analysis(spark, output)
+
+
+def stored_fact_month(spark: SparkSession, base_dir: str, year: int = 2015, month: int = 12) -> DataFrame:
+    """Runs the ETL job, then reads one month of the stored fact."""
+    output = work_dir(spark, "sales_etl")
+    etl.run_sales_etl(spark, read_raw_tables(spark, base_dir), output)
+    return read_fact_month(spark, output, year, month)
