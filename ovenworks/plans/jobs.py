@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenworks.model import ORDER_HEADERS, ORDER_LINES, PRODUCTS
-from ovenworks.operators import cleaning, fact, feed, profiling, reports, validation
+from ovenworks.operators import baskets, cleaning, fact, feed, forecast, graph, profiling, reports, validation
 from ovenworks.plans import etl, tables
-from ovenworks.session import work_dir
+from ovenworks.session import checkpoint_root, work_dir
 from ovenworks.sources import till_csv
 from ovenworks.sources.raw import read_raw_tables, read_till_csv_lines
 from ovenworks.sources.stored_fact import read_fact_month
@@ -322,3 +322,29 @@ def stored_fact_month(spark: SparkSession, base_dir: str, year: int = 2015, mont
     output = work_dir(spark, "sales_etl")
     etl.run_sales_etl(spark, read_raw_tables(spark, base_dir), output)
     return read_fact_month(spark, output, year, month)
+
+
+# ---------------------------------------------------------------------------------------------
+# Baskets, ingredient graph and forecasting
+
+
+def product_type_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.product_type_pairs(_fact(spark, base_dir))
+
+
+def frequent_type_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.frequent_type_sets(_fact(spark, base_dir))
+
+
+def type_association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.type_association_rules(_fact(spark, base_dir))
+
+
+def ingredient_sharing_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    types = cleaning.clean_product_types(read_raw_tables(spark, base_dir).product_types)
+    return graph.ingredient_sharing_components(types)
+
+
+def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.daily_demand_forecast(_fact(spark, base_dir))
