@@ -81,8 +81,14 @@ def all_pass(checks: list[Check]) -> Column:
     return cond if cond is not None else F.lit(True)
 
 
-def distinct_rows(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Whole-row distinct over the source columns, values as read."""
+def distinct_rows(raw: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Whole-row distinct over the source columns, values as read.
+
+    ``keep`` carries further columns (such as the landing time) from one row of each group of
+    equal rows; on a stream that is the first row seen.
+    """
+    if keep:
+        return raw.select(*columns, *keep).dropDuplicates(columns)
     return raw.select(*columns).distinct()
 
 
@@ -98,16 +104,18 @@ def order_line_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
     ]
 
 
-def normalize_order_lines(df: DataFrame) -> DataFrame:
+def normalize_order_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
-        "order_details_id", "order_id", normalize_text("pizza_id").alias("pizza_id"), "quantity"
+        "order_details_id", "order_id", normalize_text("pizza_id").alias("pizza_id"), "quantity", *keep
     )
 
 
-def clean_order_details(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Clean order lines: ``order_details_id, order_id, pizza_id, quantity``."""
-    kept = distinct_rows(raw, ORDER_LINE_COLUMNS).where(all_pass(order_line_checks(rules)))
-    return normalize_order_lines(kept)
+def clean_order_details(
+    raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Clean order lines: ``order_details_id, order_id, pizza_id, quantity`` (and ``keep``)."""
+    kept = distinct_rows(raw, ORDER_LINE_COLUMNS, keep).where(all_pass(order_line_checks(rules)))
+    return normalize_order_lines(kept, keep)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -128,19 +136,20 @@ def order_header_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
     ]
 
 
-def clean_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Clean order headers: ``order_id, order_date, order_time, order_timestamp``.
+def clean_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean order headers: ``order_id, order_date, order_time, order_timestamp`` (and ``keep``).
 
     An order id delivered with two different valid times gives two rows.
     """
     order_date, seconds = _order_header_parts()
-    kept = distinct_rows(raw, ORDER_HEADER_COLUMNS).where(all_pass(order_header_checks(rules)))
-    parsed = kept.select("order_id", order_date.alias("order_date"), seconds.alias("_seconds"))
+    kept = distinct_rows(raw, ORDER_HEADER_COLUMNS, keep).where(all_pass(order_header_checks(rules)))
+    parsed = kept.select("order_id", order_date.alias("order_date"), seconds.alias("_seconds"), *keep)
     return parsed.select(
         "order_id",
         "order_date",
         time_on_epoch_day(F.col("_seconds")).alias("order_time"),
         wall_clock_timestamp(F.col("order_date"), F.col("_seconds")).alias("order_timestamp"),
+        *keep,
     )
 
 

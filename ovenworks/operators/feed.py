@@ -186,6 +186,15 @@ SELECT order_details_id, order_id, pizza_id, quantity, received_at FROM (
 WHERE rn = 1
 """
 
+FIRST_ORDER_LINES_SQL = r"""
+SELECT order_details_id, order_id, pizza_id, quantity, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_details_id
+    ORDER BY received_at ASC, order_id ASC NULLS FIRST, pizza_id ASC NULLS FIRST,
+             quantity ASC NULLS FIRST) AS rn
+  FROM order_details)
+WHERE rn = 1
+"""
+
 LATEST_ORDERS_SQL = r"""
 SELECT order_id, date, time, received_at FROM (
   SELECT *, row_number() OVER (PARTITION BY order_id

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ovenworks.model import FACT_COLUMNS, PARTITION_COLUMNS, STORED_FACT_COLUMNS, STORED_FACT_SCHEMA
+from ovenworks.operators.fact import SALES_FACT_SQL_CTES
 
 
 def with_partition_columns(fact: DataFrame) -> DataFrame:
@@ -56,3 +57,16 @@ def read_fact_month(spark: SparkSession, path: str, year: int = 2015, month: int
     """One month of the stored fact; only that month's partition folder is read."""
     stored = read_stored_fact(spark, path)
     return stored.where((F.col("year") == year) & (F.col("month") == month))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the stored table, used by the tests.
+
+SALES_ETL_SQL = (
+    "WITH" + SALES_FACT_SQL_CTES
+    + "\nSELECT *, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month"
+    + " FROM sales_fact"
+)
+STORED_FACT_MONTH_SQL = (
+    "SELECT * FROM (" + SALES_ETL_SQL + ") WHERE year = 2015 AND month = 12"
+)
