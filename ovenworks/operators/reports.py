@@ -22,6 +22,7 @@ from ovenworks.functions.temporal import iso_weekday, month_index, month_label,
 from ovenworks.functions.text import strip_name_affixes
 from ovenworks.model import DEFAULT_RULES, CleaningRules
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES
+from ovenworks.operators.generic import explode_list, sort_by_measure, sort_calendar_order, top_k
 
 # ---------------------------------------------------------------------------------------------
 # The four reports of the analysis job
@@ -30,46 +31,34 @@ from ovenworks.operators.fact import SALES_FACT_SQL_CTES
 def units_by_product(fact: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Units per display name across sizes (names equal after stripping merge), fewest first."""
     clean_name = strip_name_affixes(F.col("name"), rules.name_prefix, rules.name_suffix)
-    return (
-        fact.groupBy(clean_name.alias("clean_name"))
-        .agg(F.sum("quantity").cast("bigint").alias("total_sold"))
-        .orderBy(F.col("total_sold").asc(), F.col("clean_name").asc())
-    )
+    per_name = fact.groupBy(clean_name.alias("clean_name")).agg(F.sum("quantity").cast("bigint").alias("total_sold"))
+    return sort_by_measure(per_name, "total_sold", "clean_name", ascending=True)
 
 
 def revenue_by_category(fact: DataFrame) -> DataFrame:
     """Revenue per category, largest first, ties by category."""
-    return (
-        fact.groupBy("category")
-        .agg(money_sum("total_price").alias("revenue"))
-        .orderBy(F.col("revenue").desc(), F.col("category").asc())
-    )
+    per_category = fact.groupBy("category").agg(money_sum("total_price").alias("revenue"))
+    return sort_by_measure(per_category, "revenue", "category", ascending=False)
 
 
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue per month of the year (years merged) in calendar order, as ``Jan`` ... ``Dec``."""
-    return (
-        fact.groupBy(F.month("order_date").alias("_month"))
-        .agg(money_sum("total_price").alias("monthly_revenue"))
-        .orderBy("_month")
-        .select(month_label("_month").alias("month_name"), "monthly_revenue")
+    per_month = fact.groupBy(F.month("order_date").alias("_month")).agg(
+        money_sum("total_price").alias("monthly_revenue")
     )
+    labelled = per_month.select(month_label("_month").alias("month_name"), "monthly_revenue", "_month")
+    return sort_calendar_order(labelled, "_month")
 
 
 def ingredient_occurrences(fact: DataFrame, *extra: str) -> DataFrame:
     """One row per ingredient occurrence of each fact row (repeats and empty strings kept)."""
-    return fact.select(F.explode("ingredient_list").alias("ingredient"), *extra)
+    return explode_list(fact, "ingredient_list", "ingredient", *extra)
 
 
 def top_ingredients(fact: DataFrame, k: int = DEFAULT_RULES.top_k) -> DataFrame:
     """The ``k`` most frequent ingredients over fact rows, not weighted by quantity."""
-    return (
-        ingredient_occurrences(fact)
-        .groupBy("ingredient")
-        .agg(F.count(F.lit(1)).alias("freq"))
-        .orderBy(F.col("freq").desc(), F.col("ingredient").asc())
-        .limit(k)
-    )
+    per_ingredient = ingredient_occurrences(fact).groupBy("ingredient").agg(F.count(F.lit(1)).alias("freq"))
+    return top_k(per_ingredient, "freq", "ingredient", k)
 
 
 # ---------------------------------------------------------------------------------------------
