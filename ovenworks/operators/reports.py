@@ -161,7 +161,7 @@ def product_share_of_category(fact: DataFrame) -> DataFrame:
         "category",
         "pizza_id",
         money_value("_exact").alias("revenue"),
-        (F.col("_exact") / F.sum("_exact").over(by_category)).cast("double").alias("share"),
+        (F.col("_exact").cast("double") / F.sum("_exact").over(by_category).cast("double")).alias("share"),
         F.row_number()
         .over(by_category.orderBy(F.col("_exact").desc(), F.col("pizza_id").asc()))
         .alias("rank"),
@@ -577,3 +577,54 @@ CATERING_ORDERS_SQL = "WITH" + ORDER_REVENUE_SQL_CTES + "\nSELECT * FROM order_r
 APPROX_DISTINCT_ORDERS_BY_DAY_SQL = _WITH_FACT + r"""
 SELECT order_date, count(DISTINCT order_id) AS orders_estimate FROM sales_fact GROUP BY order_date
 """
+
+
+# ---------------------------------------------------------------------------------------------
+# Staffing and mix reports
+
+
+def peak_hour_per_weekday(fact: DataFrame) -> DataFrame:
+    """For each weekday, the hour with the most distinct orders (ties by the earlier hour)."""
+    per_hour = fact.groupBy(
+        iso_weekday("order_date").alias("weekday"), utc_hour("order_timestamp").alias("hour")
+    ).agg(F.countDistinct("order_id").alias("orders"), money_sum("total_price").alias("revenue"))
+    rank = F.row_number().over(Window.partitionBy("weekday").orderBy(F.col("orders").desc(), F.col("hour").asc()))
+    return per_hour.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def category_share_by_month(fact: DataFrame) -> DataFrame:
+    """Each category's revenue in each calendar month and its share of that month's revenue."""
+    per_cell = fact.groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"), "category"
+    ).agg(exact_money_sum("total_price").alias("_exact"))
+    month_total = F.sum("_exact").over(Window.partitionBy("year", "month"))
+    return per_cell.select(
+        "year",
+        "month",
+        "category",
+        money_value("_exact").alias("revenue"),
+        (F.col("_exact").cast("double") / month_total.cast("double")).alias("share"),
+    )
+
+
+PEAK_HOUR_PER_WEEKDAY_SQL = _WITH_FACT + f""",
+per_hour AS (
+  SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, CAST(hour(order_timestamp) AS INTEGER) AS hour,
+    count(DISTINCT order_id) AS orders, {_REVENUE} AS revenue
+  FROM sales_fact GROUP BY 1, 2
+)
+SELECT weekday, hour, orders, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY weekday ORDER BY orders DESC, hour ASC) AS rn FROM per_hour)
+WHERE rn = 1
+"""
+
+CATEGORY_SHARE_BY_MONTH_SQL = _WITH_FACT + r""",
+per_cell AS (
+  SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, category,
+    sum(CAST(total_price AS DECIMAL(38,12))) AS exact
+  FROM sales_fact GROUP BY 1, 2, 3
+)
+SELECT year, month, category, CAST(round(exact, 6) AS DOUBLE) AS revenue,
+  CAST(exact AS DOUBLE) / CAST(sum(exact) OVER (PARTITION BY year, month) AS DOUBLE) AS share
+FROM per_cell
+"""

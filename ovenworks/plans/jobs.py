@@ -348,3 +348,23 @@ def ingredient_sharing_components(spark: SparkSession, base_dir: str) -> DataFra
 
 def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast.daily_demand_forecast(_fact(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Further reports
+
+
+def peak_hour_per_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.peak_hour_per_weekday(_fact(spark, base_dir))
+
+
+def category_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.category_share_by_month(_fact(spark, base_dir))
+
+
+def till_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sales fact of the till CSV exports: their parsed lines cleaned by the order line rules
+    and joined to the shop's orders and catalogue like delivered lines."""
+    raw = read_raw_tables(spark, base_dir)
+    till_lines = till_csv.parse_till_csv(read_till_csv_lines(spark, base_dir))
+    return fact.fact_from_raw(raw._replace(order_lines=till_lines))

@@ -39,6 +39,8 @@ UNORDERED = [
     (jobs.order_revenue, reports.ORDER_REVENUE_SQL),
     (jobs.order_size_distribution, reports.ORDER_SIZE_DISTRIBUTION_SQL),
     (jobs.catering_orders, reports.CATERING_ORDERS_SQL),
+    (jobs.peak_hour_per_weekday, reports.PEAK_HOUR_PER_WEEKDAY_SQL),
+    (jobs.category_share_by_month, reports.CATEGORY_SHARE_BY_MONTH_SQL),
 ]
 
 ORDERED = [

@@ -71,3 +71,15 @@ def test_parse_odd_lines(spark):
     }
     summary = {r.file_name: tuple(r)[1:] for r in till_csv.till_file_summary(lines).collect()}
     assert summary == {"a.csv": (6, 3, 2, True, True), "b.csv": (5, 4, 2, False, False)}
+
+
+def test_till_sales_fact_lines_come_from_parsed_till_lines(spark, data_dir):
+    from ovenworks.plans import jobs
+
+    parsed = {
+        (r.order_details_id, r.order_id, r.quantity)
+        for r in jobs.parse_till_csv(spark, data_dir).collect()
+    }
+    rows = jobs.till_sales_fact(spark, data_dir).collect()
+    assert rows
+    assert all((r.order_details_id, r.order_id, r.quantity) in parsed for r in rows)
