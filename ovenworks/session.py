@@ -14,8 +14,13 @@ from pyspark.sql import SparkSession
 
 # Settings for large runs: adaptive execution re-plans joins and shuffle partition counts from
 # runtime sizes and splits skewed join partitions (one product holds a large share of all order
-# lines); times are UTC wall clocks.
+# lines); times are UTC wall clocks; streaming state lives in RocksDB (off-heap, spills to local
+# disk, checkpointed incrementally) because deduplication and join state grows with the data.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
