@@ -11,6 +11,11 @@ is left to the planner, which broadcasts it while its estimated size is under
 adaptive execution splits the partition of a hot product.  The wide catalogue columns
 (ingredient lists) therefore never go through the big shuffle, and column pruning drops them
 for reports that do not read them.
+
+The whole-row distinct of the order lines shuffles by all four columns before the join shuffles
+by ``order_id``.  Pre-partitioning by ``order_id`` would save that exchange but put every line of
+a hot order in one task that adaptive execution cannot split; with the default plan the distinct
+spreads evenly and the skewed join partition is split at runtime.
 """
 
 from __future__ import annotations

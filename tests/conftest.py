@@ -23,6 +23,12 @@ def data_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def any_data_dir(request) -> str:
+    """The sample tables, and a copy with extra nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -30,8 +30,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), data_dir, sql)
+def test_matches_reference_sql(spark, any_data_dir, query, sql):
+    assert_same_rows(query(spark, any_data_dir), any_data_dir, sql)
 
 
 def test_quarantine_and_clean_rows_partition_distinct_rows(spark, data_dir):

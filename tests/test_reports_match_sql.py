@@ -53,10 +53,10 @@ ORDERED = [
 
 
 @pytest.mark.parametrize("query,sql", UNORDERED, ids=[q.__name__ for q, _ in UNORDERED])
-def test_matches_reference_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), data_dir, sql)
+def test_matches_reference_sql(spark, any_data_dir, query, sql):
+    assert_same_rows(query(spark, any_data_dir), any_data_dir, sql)
 
 
 @pytest.mark.parametrize("query,sql", ORDERED, ids=[q.__name__ for q, _ in ORDERED])
-def test_matches_reference_sql_in_order(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), data_dir, sql, ordered=True)
+def test_matches_reference_sql_in_order(spark, any_data_dir, query, sql):
+    assert_same_rows(query(spark, any_data_dir), any_data_dir, sql, ordered=True)
