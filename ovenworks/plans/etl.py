@@ -23,7 +23,7 @@ from ovenworks.functions.numeric import EXACT_MONEY_TYPE, money_value
 from ovenworks.functions.temporal import month_label
 from ovenworks.functions.text import strip_name_affixes
 from ovenworks.model import DEFAULT_RULES, FACT_COLUMNS, CleaningRules
-from ovenworks.operators.fact import fact_from_raw
+from ovenworks.operators.fact import SALES_FACT_SQL_CTES, fact_from_raw
 from ovenworks.operators.profiling import preview_rows, profile_raw_order_lines, profile_sales_fact
 from ovenworks.sources.raw import RawTables
 from ovenworks.sources.stored_fact import read_stored_fact, write_partitioned_fact
@@ -112,3 +112,42 @@ def analysis_reports(stored: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 def run_sales_analysis(spark: SparkSession, stored_path: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Opens the stored fact (a missing or empty one gives no rows) and returns its reports."""
     return analysis_reports(read_stored_fact(spark, stored_path), rules)
+
+
+# Reference SQL (DuckDB dialect) for the analysis table, used by the tests.
+SALES_ANALYSIS_SQL = "WITH" + SALES_FACT_SQL_CTES + r""",
+named AS (
+  SELECT CASE WHEN starts_with(name, 'the ') THEN substr(name, 5) ELSE name END AS n1, quantity
+  FROM sales_fact
+),
+units AS (
+  SELECT CASE WHEN ends_with(n1, ' pizza') THEN substr(n1, 1, length(n1) - 6) ELSE n1 END AS label,
+    CAST(sum(quantity) AS DOUBLE) AS value
+  FROM named GROUP BY 1
+),
+categories AS (
+  SELECT category AS label, CAST(round(sum(CAST(total_price AS DECIMAL(38,12))), 6) AS DOUBLE) AS value
+  FROM sales_fact GROUP BY 1
+),
+months AS (
+  SELECT month(order_date) AS m, strftime(make_date(2000, month(order_date), 1), '%b') AS label,
+    CAST(round(sum(CAST(total_price AS DECIMAL(38,12))), 6) AS DOUBLE) AS value
+  FROM sales_fact GROUP BY 1, 2
+),
+ingredients AS (
+  SELECT ingredient AS label, CAST(count(*) AS DOUBLE) AS value
+  FROM (SELECT unnest(ingredient_list) AS ingredient FROM sales_fact) GROUP BY 1
+)
+SELECT 'units_by_product' AS report, label, value,
+  CAST(row_number() OVER (ORDER BY value ASC, label ASC) AS INTEGER) AS position FROM units
+UNION ALL
+SELECT 'revenue_by_category', label, value,
+  CAST(row_number() OVER (ORDER BY value DESC, label ASC) AS INTEGER) FROM categories
+UNION ALL
+SELECT 'monthly_revenue', label, value, CAST(row_number() OVER (ORDER BY m) AS INTEGER) FROM months
+UNION ALL
+SELECT * FROM (
+  SELECT 'top_ingredients', label, value,
+    CAST(row_number() OVER (ORDER BY value DESC, label ASC) AS INTEGER) AS position FROM ingredients)
+WHERE position <= 10
+"""
