@@ -32,14 +32,20 @@ def parse_date(col: Column | str) -> Column:
 def parse_time_seconds(col: Column | str) -> Column:
     """Seconds since midnight of an ``HH:mm:ss`` text with hour 00-23, else NULL."""
     c = as_column(col)
+    # try_cast: the optimiser may evaluate a shared sub-expression before the pattern guard.
     seconds = (
-        F.substring(c, 1, 2).cast("int") * 3600
-        + F.substring(c, 4, 2).cast("int") * 60
-        + F.substring(c, 7, 2).cast("int")
+        F.substring(c, 1, 2).try_cast("int") * 3600
+        + F.substring(c, 4, 2).try_cast("int") * 60
+        + F.substring(c, 7, 2).try_cast("int")
     )
     return F.when(full_match(c, TIME_PATTERN), seconds)
 
 
+def year_of_date_text(col: Column | str) -> Column:
+    """The year of a ``yyyy-MM-dd`` text (its first four digits), without parsing the date."""
+    return F.substring(as_column(col), 1, 4).try_cast("int")
+
+
 def time_on_epoch_day(seconds: Column) -> Column:
     """A time of day as a timestamp on 1970-01-01 (UTC)."""
     return F.timestamp_seconds(seconds)

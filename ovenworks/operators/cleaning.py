@@ -28,6 +28,7 @@ from ovenworks.functions.temporal import (
     parse_time_seconds,
     time_on_epoch_day,
     wall_clock_timestamp,
+    year_of_date_text,
 )
 from ovenworks.functions.text import (
     UNSIGNED_DECIMAL_PATTERN,
@@ -128,11 +129,14 @@ def _order_header_parts() -> tuple[Column, Column]:
 
 def order_header_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
     order_date, seconds = _order_header_parts()
+    # Once the date is valid its year is its first four digits; reading them avoids parsing
+    # the date a second time per row.
+    year = year_of_date_text(normalize_text("date"))
     return [
         ("null_field", any_null(ORDER_HEADER_COLUMNS)),
         ("bad_date", order_date.isNull()),
         ("bad_time", seconds.isNull()),
-        ("wrong_year", F.year(order_date) != rules.expected_year),
+        ("wrong_year", year != rules.expected_year),
     ]
 
 
