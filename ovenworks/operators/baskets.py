@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES
+from ovenworks.session import checkpoint_root
 
 
 def order_baskets(fact: DataFrame) -> DataFrame:
@@ -60,9 +61,20 @@ def _fp_model(baskets: DataFrame, min_support: float, min_confidence: float):
     return FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
 
 
+def materialized_baskets(fact: DataFrame) -> DataFrame:
+    """Baskets written once to the shared checkpoint folder.
+
+    FP-growth passes over its input several times (item counts, then the conditional trees,
+    then the rules); reading checkpointed baskets (one small row per order) keeps the fact's
+    joins from running again for every pass.
+    """
+    checkpoint_root(fact.sparkSession)
+    return order_baskets(fact).checkpoint()
+
+
 def frequent_type_sets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every set of types contained in at least ``min_support`` of all baskets."""
-    baskets = order_baskets(fact)
+    baskets = materialized_baskets(fact)
     model = _fp_model(baskets, min_support, 0.0)
     return model.freqItemsets.select(
         F.array_sort("items").alias("items"),
@@ -75,7 +87,7 @@ def frequent_type_sets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
 def type_association_rules(fact: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
     """Rules 'baskets with the antecedent types also hold the consequent type' from the frequent
     sets, with support of the whole set, confidence and lift."""
-    model = _fp_model(order_baskets(fact), min_support, min_confidence)
+    model = _fp_model(materialized_baskets(fact), min_support, min_confidence)
     return model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),
