@@ -19,7 +19,6 @@ from ovenworks.model import DEFAULT_RULES
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-PROFILE_COLUMNS = ["column_name", "count", "mean", "stddev", "min_number", "max_number", "min_text", "max_text"]
 
 
 def profile_columns(df: DataFrame, columns: list[str]) -> DataFrame:

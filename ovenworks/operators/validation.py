@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from ovenworks.model import DECLARED_RAW_COLUMNS
 from ovenworks.sources.raw import table_path
 
-VALIDATION_COLUMNS = ["table_name", "column_name", "expected_type", "found_type", "null_count", "ok"]
-
 
 def validate_table(df: DataFrame, table: str, declared: list[tuple[str, str]]) -> DataFrame:
     """One row per declared column of one table."""

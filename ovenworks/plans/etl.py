@@ -57,9 +57,6 @@ def run_sales_etl(
 # ---------------------------------------------------------------------------------------------
 # Analysis
 
-REPORT_NAMES = ("units_by_product", "revenue_by_category", "monthly_revenue", "top_ingredients")
-
-
 def analysis_reports(stored: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The four reports of the analysis job as one table ``report, label, value, position``.
 

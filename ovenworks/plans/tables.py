@@ -7,7 +7,6 @@ back, so what downstream jobs see is exactly what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ovenworks.model import DEFAULT_RULES, CleaningRules
@@ -50,7 +49,3 @@ def upsert_latest(
     nxt = (versions[-1] + 1) if versions else 1
     merged.write.mode("overwrite").parquet(f"{path}/version={nxt}")
     return spark.read.schema(schema).parquet(f"{path}/version={nxt}").select(key, *values, "received_at")
-
-
-def keyed_rows(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull())
