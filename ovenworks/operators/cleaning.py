@@ -145,8 +145,13 @@ def clean_orders(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, keep: tup
 
     An order id delivered with two different valid times gives two rows.
     """
-    order_date, seconds = _order_header_parts()
     kept = distinct_rows(raw, ORDER_HEADER_COLUMNS, keep).where(all_pass(order_header_checks(rules)))
+    return parse_kept_orders(kept, keep)
+
+
+def parse_kept_orders(kept: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Order headers that passed every check, parsed into date, time and timestamp."""
+    order_date, seconds = _order_header_parts()
     parsed = kept.select("order_id", order_date.alias("order_date"), seconds.alias("_seconds"), *keep)
     return parsed.select(
         "order_id",
