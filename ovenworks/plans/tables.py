@@ -6,7 +6,11 @@ back, so what downstream jobs see is exactly what was written.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ovenworks.model import DEFAULT_RULES, CleaningRules
@@ -23,29 +27,71 @@ def write_quarantine(
     return spark.read.schema(rejected.schema).parquet(path)
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
+def _numbers(df: DataFrame, name: str) -> list[int]:
+    """The ``name=<n>`` folder numbers of a table's files, from the file listing only."""
+    found = set()
+    for f in df.inputFiles():
+        match = re.search(rf"/{name}=(\d+)/", f)
+        if match:
+            found.add(int(match.group(1)))
+    return sorted(found)
+
+
+def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
-        listed = spark.read.parquet(path).select("version").distinct().collect()
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return []
-    return sorted(r.version for r in listed)
+        return None
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list[str]) -> DataFrame:
+    """The keyed table at ``path``: the latest snapshot plus the merges after it, reduced to the
+    latest version of each key."""
+    columns = [key, *values, "received_at"]
+    snapshots = _read_parts(spark, f"{path}/snapshots", T.StructType(schema.fields + [T.StructField("snapshot", T.IntegerType())]))
+    merges = _read_parts(spark, f"{path}/merges", T.StructType(schema.fields + [T.StructField("merge", T.IntegerType())]))
+    last_snapshot = max(_numbers(snapshots, "snapshot"), default=0) if snapshots is not None else 0
+    parts = []
+    if snapshots is not None and last_snapshot:
+        parts.append(snapshots.where(F.col("snapshot") == last_snapshot).select(*columns))
+    if merges is not None:
+        parts.append(merges.where(F.col("merge") > last_snapshot).select(*columns))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return merge_latest(None, rows, key, values)
+
+
+def compact_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list[str]) -> None:
+    """Folds every merge so far into a snapshot, so reads stop touching the older merges."""
+    merges = _read_parts(spark, f"{path}/merges", schema)
+    last = max(_numbers(merges, "merge"), default=0) if merges is not None else 0
+    if last:
+        read_latest(spark, path, schema, key, values).write.mode("overwrite").parquet(
+            f"{path}/snapshots/snapshot={last}"
+        )
 
 
 def upsert_latest(
-    spark: SparkSession, path: str, updates: DataFrame, key: str, values: list[str]
+    spark: SparkSession, path: str, updates: DataFrame, key: str, values: list[str], compact_every: int = 8
 ) -> DataFrame:
-    """Merges ``updates`` into the table at ``path`` keyed by ``key``; later versions win.
+    """Merges ``updates`` into the keyed table at ``path``: later versions replace earlier ones.
 
-    Each merge writes a new table version (``version=n`` folder) from the previous version and
-    the updates, so a merge that stops half-way leaves the previous version intact, and a
-    reader always sees a complete version.  Old versions can be removed by the table's owner.
+    Merge-on-read: a merge writes only its own rows, reduced to the latest version per key, as
+    ``merges/merge=<n>``; reading reduces the latest snapshot and the later merges with the same
+    rule (greatest ``received_at``, then greatest values).  That rule is associative, commutative
+    and idempotent, so merging any batches in any order, or a batch twice, gives the same table,
+    and a merge costs the size of its batch rather than of the table.  Every ``compact_every``
+    merges the table is folded into ``snapshots/snapshot=<n>``.  Files of a merge become visible
+    only when its write commits, so a stopped merge leaves the table as it was.
     """
-    versions = _versions(spark, path)
     schema = updates.select(key, *values, "received_at").schema
-    target = None
-    if versions:
-        target = spark.read.schema(schema).parquet(f"{path}/version={versions[-1]}")
-    merged = merge_latest(target, updates, key, values)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{path}/version={nxt}")
-    return spark.read.schema(schema).parquet(f"{path}/version={nxt}").select(key, *values, "received_at")
+    merges = _read_parts(spark, f"{path}/merges", schema)
+    done = _numbers(merges, "merge") if merges is not None else []
+    number = (done[-1] + 1) if done else 1
+    merge_latest(None, updates, key, values).write.mode("overwrite").parquet(f"{path}/merges/merge={number}")
+    snapshots = _read_parts(spark, f"{path}/snapshots", schema)
+    last_snapshot = max(_numbers(snapshots, "snapshot"), default=0) if snapshots is not None else 0
+    if number - last_snapshot >= compact_every:
+        compact_latest(spark, path, schema, key, values)
+    return read_latest(spark, path, schema, key, values)

@@ -75,3 +75,19 @@ def test_validate_reports_missing_and_mistyped_columns(spark):
     assert got["order_id"].found_type == "int" and got["order_id"].ok is False
     assert got["date"].null_count == 1 and got["date"].ok is True
     assert got["time"].found_type is None and got["time"].null_count is None and got["time"].ok is False
+
+
+def test_keyed_table_merges_in_any_batches_and_compacts(spark, data_dir, scratch_dir):
+    from ovenworks.plans import tables
+
+    raw = jobs.read_raw_tables(spark, data_dir).order_lines
+    values = ["order_id", "pizza_id", "quantity"]
+    expected = sorted(feed.merge_latest(None, raw, "order_details_id", values).collect())
+    path = f"{scratch_dir}/latest"
+    batches = [raw.where(f"month(received_at) % 4 = {m}") for m in (3, 1, 0, 2)]
+    for batch in batches + [raw]:
+        result = tables.upsert_latest(spark, path, batch, "order_details_id", values, compact_every=2)
+    assert sorted(result.collect()) == expected
+    schema = raw.select("order_details_id", *values, "received_at").schema
+    tables.compact_latest(spark, path, schema, "order_details_id", values)
+    assert sorted(tables.read_latest(spark, path, schema, "order_details_id", values).collect()) == expected
