@@ -83,3 +83,22 @@ def test_till_sales_fact_lines_come_from_parsed_till_lines(spark, data_dir):
     rows = jobs.till_sales_fact(spark, data_dir).collect()
     assert rows
     assert all((r.order_details_id, r.order_id, r.quantity) in parsed for r in rows)
+
+
+def test_file_summary_matches_brute_force(spark, any_data_dir):
+    lines = read_till_csv_lines(spark, any_data_dir)
+    rows = [(r.file_name, r.line_no, r.line) for r in lines.collect()]
+    parsed = brute_force(rows)
+    expected = {}
+    for file_name, line_no, line in rows:
+        total, data, bad, bom, crlf = expected.get(file_name, (0, 0, 0, False, True))
+        fields = parsed.get((file_name, line_no))
+        expected[file_name] = (
+            total + 1,
+            data + (fields is not None),
+            bad + (fields is not None and any(v is None for v in fields)),
+            bom or (line_no == 1 and line.startswith("﻿")),
+            crlf and line.endswith("\r"),
+        )
+    got = {r.file_name: tuple(r)[1:] for r in till_csv.till_file_summary(lines).collect()}
+    assert got == expected
