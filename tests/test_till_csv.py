@@ -97,7 +97,7 @@ def test_file_summary_matches_brute_force(spark, any_data_dir):
             total + 1,
             data + (fields is not None),
             bad + (fields is not None and any(v is None for v in fields)),
-            bom or (line_no == 1 and line.startswith("﻿")),
+            bom or (line_no == 1 and line.startswith("\ufeff")),
             crlf and line.endswith("\r"),
         )
     got = {r.file_name: tuple(r)[1:] for r in till_csv.till_file_summary(lines).collect()}
