@@ -85,7 +85,11 @@ def profile_sales_fact(fact: DataFrame) -> DataFrame:
     return profile_columns(fact, FACT_PROFILE)
 
 
-def preview_rows(df: DataFrame, order: tuple[str, ...] = DEFAULT_RULES.preview_order, n: int = DEFAULT_RULES.preview_rows) -> DataFrame:
+def preview_rows(
+    df: DataFrame,
+    order: tuple[str, ...] = DEFAULT_RULES.preview_order,
+    n: int = DEFAULT_RULES.preview_rows,
+) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a top-n, not a full sort)."""
     return df.orderBy(*[F.col(c).asc() for c in order]).limit(n)
 

@@ -341,7 +341,9 @@ def approx_order_value_quantiles(
     """
     qs = F.percentile_approx("revenue", list(quantiles), accuracy)
     day = utc_date("order_timestamp")
-    per_month = orders.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(F.count(F.lit(1)).alias("orders"), qs.alias("_q"))
+    per_month = orders.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), qs.alias("_q")
+    )
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     return per_month.select(
         "year", "month", "orders", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]

@@ -44,12 +44,16 @@ def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return None
 
 
+def _with_number(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(name, T.IntegerType())])
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list[str]) -> DataFrame:
     """The keyed table at ``path``: the latest snapshot plus the merges after it, reduced to the
     latest version of each key."""
     columns = [key, *values, "received_at"]
-    snapshots = _read_parts(spark, f"{path}/snapshots", T.StructType(schema.fields + [T.StructField("snapshot", T.IntegerType())]))
-    merges = _read_parts(spark, f"{path}/merges", T.StructType(schema.fields + [T.StructField("merge", T.IntegerType())]))
+    snapshots = _read_parts(spark, f"{path}/snapshots", _with_number(schema, "snapshot"))
+    merges = _read_parts(spark, f"{path}/merges", _with_number(schema, "merge"))
     last_snapshot = max(_numbers(snapshots, "snapshot"), default=0) if snapshots is not None else 0
     parts = []
     if snapshots is not None and last_snapshot:
