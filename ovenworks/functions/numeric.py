@@ -52,3 +52,12 @@ def money_value(exact: Column | str) -> Column:
 def money_sum(col: Column | str) -> Column:
     """Exact sum of a money column, rounded to 6 decimals, as DOUBLE."""
     return money_value(exact_money_sum(col))
+
+
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """``numerator / denominator`` as DOUBLE, NULL when the denominator is zero or NULL.
+
+    Shares and growth rates can meet a zero total (free items make a zero revenue), which
+    under ANSI mode would fail the job instead of leaving the ratio undefined.
+    """
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

@@ -18,6 +18,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenworks.functions.numeric import ratio
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES
 from ovenworks.session import checkpoint_root
 
@@ -54,7 +55,7 @@ def product_type_pairs(fact: DataFrame) -> DataFrame:
     counted = pairs.groupBy(F.col("_p.type_a").alias("type_a"), F.col("_p.type_b").alias("type_b")).agg(
         F.sum("_orders").cast("bigint").alias("orders")
     )
-    return counted.withColumn("support", F.col("orders") / _basket_count(baskets))
+    return counted.withColumn("support", ratio(F.col("orders"), _basket_count(baskets)))
 
 
 def _fp_model(baskets: DataFrame, min_support: float, min_confidence: float):
@@ -80,7 +81,7 @@ def frequent_type_sets(fact: DataFrame, min_support: float = 0.01) -> DataFrame:
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("orders"),
-        (F.col("freq") / _basket_count(baskets)).alias("support"),
+        ratio(F.col("freq"), _basket_count(baskets)).alias("support"),
     )
 
 

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ovenworks.functions.numeric import ratio
 from ovenworks.functions.temporal import iso_weekday
 
 
@@ -44,7 +45,7 @@ def daily_demand_forecast(
     factors = weekday_units.select(
         "_weekday",
         # The window spans the seven weekday rows only.
-        F.coalesce(F.col("_u") * 7.0 / F.sum("_u").over(Window.partitionBy()), F.lit(1.0)).alias("_factor"),
+        F.coalesce(ratio(F.col("_u") * 7.0, F.sum("_u").over(Window.partitionBy())), F.lit(1.0)).alias("_factor"),
     )
 
     grid = training.select("pizza_type_id").distinct().select(

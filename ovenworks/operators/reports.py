@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenworks.functions.numeric import exact_money_sum, money_sum, money_value
+from ovenworks.functions.numeric import exact_money_sum, money_sum, money_value, ratio
 from ovenworks.functions.temporal import iso_weekday, month_index, month_label, utc_date, utc_hour
 from ovenworks.functions.text import strip_name_affixes
 from ovenworks.model import DEFAULT_RULES, CleaningRules
@@ -139,7 +139,7 @@ def size_mix_by_type(fact: DataFrame) -> DataFrame:
     """Each product type's units per size and the size's share of the type's units."""
     per_size = fact.groupBy("pizza_type_id", "size").agg(F.sum("quantity").cast("bigint").alias("units"))
     type_units = F.sum("units").over(Window.partitionBy("pizza_type_id"))
-    return per_size.withColumn("share", F.col("units") / type_units)
+    return per_size.withColumn("share", ratio(F.col("units"), type_units))
 
 
 def best_seller_per_category(fact: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def best_seller_per_category(fact: DataFrame) -> DataFrame:
     ranked = per_type.withColumn(
         "_rank",
         F.row_number().over(by_category.orderBy(F.col("units").desc(), F.col("pizza_type_id").asc())),
-    ).withColumn("share", F.col("units") / F.sum("units").over(by_category))
+    ).withColumn("share", ratio(F.col("units"), F.sum("units").over(by_category)))
     return ranked.where(F.col("_rank") == 1).select("category", "pizza_type_id", "units", "share")
 
 
@@ -161,7 +161,7 @@ def product_share_of_category(fact: DataFrame) -> DataFrame:
         "category",
         "pizza_id",
         money_value("_exact").alias("revenue"),
-        (F.col("_exact").cast("double") / F.sum("_exact").over(by_category).cast("double")).alias("share"),
+        ratio(F.col("_exact"), F.sum("_exact").over(by_category)).alias("share"),
         F.row_number()
         .over(by_category.orderBy(F.col("_exact").desc(), F.col("pizza_id").asc()))
         .alias("rank"),
@@ -235,7 +235,7 @@ def average_order_value_by_month(fact: DataFrame) -> DataFrame:
     monthly = fact.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.countDistinct("order_id").alias("orders"), money_sum("total_price").alias("revenue")
     )
-    return monthly.withColumn("avg_order_value", F.col("revenue") / F.col("orders"))
+    return monthly.withColumn("avg_order_value", ratio(F.col("revenue"), F.col("orders")))
 
 
 def busiest_days(fact: DataFrame, k: int = 10) -> DataFrame:
@@ -275,10 +275,7 @@ def month_over_month_growth(fact: DataFrame) -> DataFrame:
     )
     current = monthly.withColumn("_idx", month_index("year", "month"))
     previous = current.select((F.col("_idx") + 1).alias("_idx"), F.col("revenue").alias("prev_revenue"))
-    growth = F.when(
-        F.col("prev_revenue").isNotNull() & (F.col("prev_revenue") != 0),
-        (F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue"),
-    )
+    growth = ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"))
     return current.join(previous, "_idx", "left").select(
         "year", "month", "revenue", "prev_revenue", growth.alias("growth")
     )
@@ -294,7 +291,7 @@ def revenue_anomaly_days(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
         "revenue",
         F.avg("revenue").over(by_weekday).alias("weekday_mean"),
         F.stddev_pop("revenue").over(by_weekday).alias("weekday_std"),
-    ).withColumn("z", (F.col("revenue") - F.col("weekday_mean")) / F.col("weekday_std"))
+    ).withColumn("z", ratio(F.col("revenue") - F.col("weekday_mean"), F.col("weekday_std")))
     return scored.where((F.col("weekday_std") > 0) & (F.abs(F.col("z")) > threshold))
 
 
@@ -313,7 +310,7 @@ def order_size_distribution(orders: DataFrame) -> DataFrame:
     The total is summed over the per-units rows (one per distinct unit count), not the orders.
     """
     per_units = orders.groupBy("units").agg(F.count(F.lit(1)).alias("orders"))
-    return per_units.withColumn("share", F.col("orders") / F.sum("orders").over(Window.partitionBy()))
+    return per_units.withColumn("share", ratio(F.col("orders"), F.sum("orders").over(Window.partitionBy())))
 
 
 def catering_orders(orders: DataFrame, min_units: int = 20) -> DataFrame:
@@ -605,7 +602,7 @@ def category_share_by_month(fact: DataFrame) -> DataFrame:
         "month",
         "category",
         money_value("_exact").alias("revenue"),
-        (F.col("_exact").cast("double") / month_total.cast("double")).alias("share"),
+        ratio(F.col("_exact"), month_total).alias("share"),
     )
 
 

@@ -60,3 +60,24 @@ def test_money_totals_do_not_depend_on_partitioning(spark, data_dir):
 def test_cleaning_counts_only_shrink(spark, any_data_dir):
     for r in cleaning.cleaning_summary(read_raw_tables(spark, any_data_dir)).collect():
         assert r.raw_rows >= r.distinct_rows >= r.complete_rows >= r.clean_rows >= 0
+
+
+def test_zero_totals_give_undefined_ratios_not_errors(spark):
+    # Made-up fact rows: category "free" sells only zero-priced items; January earns nothing.
+    import datetime as dt
+
+    rows = [
+        (1, dt.date(2015, 1, 5), "free", "f_s", 0.0, 2),
+        (2, dt.date(2015, 1, 12), "free", "f_s", 0.0, 1),
+        (3, dt.date(2015, 2, 2), "paid", "p_s", 10.0, 1),
+        (4, dt.date(2015, 2, 9), "paid", "p_s", 10.0, 1),
+    ]
+    fact = spark.createDataFrame(rows, "order_id long, order_date date, category string, pizza_id string, price double, quantity int")
+    fact = fact.withColumn("total_price", F.col("price") * F.col("quantity"))
+    shares = {r.pizza_id: r.share for r in reports.product_share_of_category(fact).collect()}
+    assert shares == {"f_s": None, "p_s": 1.0}
+    growth = {(r.year, r.month): r.growth for r in reports.month_over_month_growth(fact).collect()}
+    assert growth == {(2015, 1): None, (2015, 2): None}
+    assert reports.revenue_anomaly_days(fact).count() == 0
+    months = {(r.month, r.category): r.share for r in reports.category_share_by_month(fact).collect()}
+    assert months == {(1, "free"): None, (2, "paid"): 1.0}
