@@ -4,10 +4,13 @@
     python -m ovenworks analysis --input STORED_DIR
     python -m ovenworks incremental --input RAW_DIR --root LOAD_DIR
     python -m ovenworks query NAME --input RAW_DIR [--limit 20]
+    python -m ovenworks query NAME --stored STORED_DIR [--limit 20]
 
-``RAW_DIR`` holds the raw tables as ``<table>.parquet`` (or ``<table>.csv`` with a header line
-for ``--format csv``).  The session is taken from ``spark-submit`` when run there, or built
-locally with the recommended settings.
+A report over ``--stored`` reads the fact that the ETL job stored (only the columns the report
+needs, and only the partitions it filters on) instead of cleaning and joining the raw tables
+again.  ``RAW_DIR`` holds the raw tables as ``<table>.parquet`` (or ``<table>.csv`` with a
+header line for ``--format csv``).  The session is taken from ``spark-submit`` when run there,
+or built locally with the recommended settings.
 """
 
 from __future__ import annotations
@@ -15,9 +18,25 @@ from __future__ import annotations
 import argparse
 import sys
 
+from ovenworks.operators import reports
 from ovenworks.plans import etl, incremental, jobs
 from ovenworks.session import build_session
 from ovenworks.sources.raw import read_raw_csv_tables, read_raw_tables
+from ovenworks.sources.stored_fact import read_stored_fact
+
+# Reports that take the sales fact, so they can run over a stored fact directly.
+FACT_REPORTS = {
+    name: getattr(reports, name)
+    for name in (
+        "units_by_product", "revenue_by_category", "monthly_revenue", "top_ingredients", "ingredient_units",
+        "revenue_by_size", "revenue_by_pizza_type", "revenue_by_category_month", "category_size_pivot",
+        "revenue_rollup", "size_mix_by_type", "best_seller_per_category", "product_share_of_category",
+        "top_products_per_month", "approx_heavy_products", "daily_revenue", "hourly_sales_profile",
+        "weekday_hour_heatmap", "average_order_value_by_month", "busiest_days", "cumulative_daily_revenue",
+        "month_over_month_growth", "revenue_anomaly_days", "order_revenue", "approx_distinct_orders_by_day",
+        "peak_hour_per_weekday", "category_share_by_month",
+    )
+}
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -32,9 +51,11 @@ def main(argv: list[str] | None = None) -> int:
     p_inc = sub.add_parser("incremental", help="load newly landed raw rows into a stored fact")
     p_inc.add_argument("--input", required=True)
     p_inc.add_argument("--root", required=True)
-    p_q = sub.add_parser("query", help="run one named report over raw tables and show it")
+    p_q = sub.add_parser("query", help="run one named report over raw tables or a stored fact and show it")
     p_q.add_argument("name")
-    p_q.add_argument("--input", required=True)
+    source = p_q.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input")
+    source.add_argument("--stored")
     p_q.add_argument("--limit", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -54,6 +75,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "incremental":
         stored = incremental.run_incremental_load(spark, read_raw_tables(spark, args.input), args.root)
         print("stored rows:", stored.count())
+    elif args.stored:
+        report = FACT_REPORTS.get(args.name)
+        if report is None:
+            parser.error(f"{args.name} is not a report over the sales fact: {', '.join(sorted(FACT_REPORTS))}")
+        report(read_stored_fact(spark, args.stored)).show(args.limit, truncate=False)
     else:
         query = getattr(jobs, args.name, None)
         if query is None or args.name.startswith("_"):

@@ -16,7 +16,10 @@ def test_etl_then_analysis_then_query(spark, data_dir, scratch_dir, capsys):
     assert main(["analysis", "--input", out]) == 0
     assert "revenue_by_category" in capsys.readouterr().out
     assert main(["query", "busiest_days", "--input", data_dir, "--limit", "3"]) == 0
-    assert "order_date" in capsys.readouterr().out
+    from_raw = capsys.readouterr().out
+    assert "order_date" in from_raw
+    assert main(["query", "busiest_days", "--stored", out, "--limit", "3"]) == 0
+    assert capsys.readouterr().out == from_raw
 
 
 def test_incremental_twice_changes_nothing(spark, data_dir, scratch_dir, capsys):
