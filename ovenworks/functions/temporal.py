@@ -68,6 +68,12 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(secs / SECONDS_PER_DAY).cast("int"))
 
 
+def year_and_month(date: Column | str) -> tuple[Column, Column]:
+    """Calendar year and month number of a date, as integers."""
+    d = as_column(date)
+    return F.year(d).cast("int"), F.month(d).cast("int")
+
+
 def iso_weekday(date: Column | str) -> Column:
     """Weekday of a date, 1 = Monday to 7 = Sunday."""
     return F.weekday(as_column(date)) + 1

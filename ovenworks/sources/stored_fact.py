@@ -13,17 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ovenworks.functions.temporal import year_and_month
 from ovenworks.model import FACT_COLUMNS, PARTITION_COLUMNS, STORED_FACT_COLUMNS, STORED_FACT_SCHEMA
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES
 
 
 def with_partition_columns(fact: DataFrame) -> DataFrame:
     """Adds ``year`` and ``month`` (integers) of the order, from the order date."""
-    return fact.select(
-        *FACT_COLUMNS,
-        F.year("order_date").cast("int").alias("year"),
-        F.month("order_date").cast("int").alias("month"),
-    )
+    year, month = year_and_month("order_date")
+    return fact.select(*FACT_COLUMNS, year.alias("year"), month.alias("month"))
 
 
 def write_partitioned_fact(fact: DataFrame, path: str) -> None:
