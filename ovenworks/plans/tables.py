@@ -6,8 +6,6 @@ back, so what downstream jobs see is exactly what was written.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,14 +25,7 @@ def write_quarantine(
     return spark.read.schema(rejected.schema).parquet(path)
 
 
-def _numbers(df: DataFrame, name: str) -> list[int]:
-    """The ``name=<n>`` folder numbers of a table's files, from the file listing only."""
-    found = set()
-    for f in df.inputFiles():
-        match = re.search(rf"/{name}=(\d+)/", f)
-        if match:
-            found.add(int(match.group(1)))
-    return sorted(found)
+LOG_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("number", T.IntegerType())])
 
 
 def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -44,22 +35,37 @@ def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         return None
 
 
+def _committed(spark: SparkSession, path: str) -> tuple[list[int], int]:
+    """Committed merge numbers and the latest snapshot number (0 if none), from the table's
+    commit log: one tiny row per merge or snapshot."""
+    log = _read_parts(spark, f"{path}/log", LOG_SCHEMA)
+    rows = log.collect() if log is not None else []
+    merges = sorted({r.number for r in rows if r.kind == "merge"})
+    snapshot = max((r.number for r in rows if r.kind == "snapshot"), default=0)
+    return merges, snapshot
+
+
+def _commit(spark: SparkSession, path: str, kind: str, number: int) -> None:
+    spark.createDataFrame([(kind, number)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
 def _with_number(schema: T.StructType, name: str) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(name, T.IntegerType())])
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list[str]) -> DataFrame:
-    """The keyed table at ``path``: the latest snapshot plus the merges after it, reduced to the
-    latest version of each key."""
+    """The keyed table at ``path``: the latest snapshot plus the committed merges after it,
+    reduced to the latest version of each key."""
     columns = [key, *values, "received_at"]
-    snapshots = _read_parts(spark, f"{path}/snapshots", _with_number(schema, "snapshot"))
-    merges = _read_parts(spark, f"{path}/merges", _with_number(schema, "merge"))
-    last_snapshot = max(_numbers(snapshots, "snapshot"), default=0) if snapshots is not None else 0
+    merges, snapshot = _committed(spark, path)
     parts = []
-    if snapshots is not None and last_snapshot:
-        parts.append(snapshots.where(F.col("snapshot") == last_snapshot).select(*columns))
-    if merges is not None:
-        parts.append(merges.where(F.col("merge") > last_snapshot).select(*columns))
+    if snapshot:
+        stored = spark.read.schema(_with_number(schema, "snapshot")).parquet(f"{path}/snapshots")
+        parts.append(stored.where(F.col("snapshot") == snapshot).select(*columns))
+    later = [m for m in merges if m > snapshot]
+    if later:
+        stored = spark.read.schema(_with_number(schema, "merge")).parquet(f"{path}/merges")
+        parts.append(stored.where(F.col("merge").isin(later)).select(*columns))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -67,13 +73,14 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str,
 
 
 def compact_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list[str]) -> None:
-    """Folds every merge so far into a snapshot, so reads stop touching the older merges."""
-    merges = _read_parts(spark, f"{path}/merges", schema)
-    last = max(_numbers(merges, "merge"), default=0) if merges is not None else 0
-    if last:
+    """Folds every committed merge into a snapshot, so reads stop touching the older merges."""
+    merges, snapshot = _committed(spark, path)
+    if merges and merges[-1] > snapshot:
+        last = merges[-1]
         read_latest(spark, path, schema, key, values).write.mode("overwrite").parquet(
             f"{path}/snapshots/snapshot={last}"
         )
+        _commit(spark, path, "snapshot", last)
 
 
 def upsert_latest(
@@ -82,20 +89,19 @@ def upsert_latest(
     """Merges ``updates`` into the keyed table at ``path``: later versions replace earlier ones.
 
     Merge-on-read: a merge writes only its own rows, reduced to the latest version per key, as
-    ``merges/merge=<n>``; reading reduces the latest snapshot and the later merges with the same
-    rule (greatest ``received_at``, then greatest values).  That rule is associative, commutative
-    and idempotent, so merging any batches in any order, or a batch twice, gives the same table,
-    and a merge costs the size of its batch rather than of the table.  Every ``compact_every``
-    merges the table is folded into ``snapshots/snapshot=<n>``.  Files of a merge become visible
-    only when its write commits, so a stopped merge leaves the table as it was.
+    ``merges/merge=<n>``, then records ``n`` in the table's commit log; reading reduces the
+    latest snapshot and the committed merges after it with the same rule (greatest
+    ``received_at``, then greatest values).  That rule is associative, commutative and
+    idempotent, so merging any batches in any order, or a batch twice, gives the same table,
+    and a merge costs the size of its batch rather than of the table.  A merge that stops
+    before its log entry is invisible and is overwritten by the next merge.  Every
+    ``compact_every`` merges the table is folded into ``snapshots/snapshot=<n>``.
     """
     schema = updates.select(key, *values, "received_at").schema
-    merges = _read_parts(spark, f"{path}/merges", schema)
-    done = _numbers(merges, "merge") if merges is not None else []
-    number = (done[-1] + 1) if done else 1
+    merges, snapshot = _committed(spark, path)
+    number = (merges[-1] + 1) if merges else 1
     merge_latest(None, updates, key, values).write.mode("overwrite").parquet(f"{path}/merges/merge={number}")
-    snapshots = _read_parts(spark, f"{path}/snapshots", schema)
-    last_snapshot = max(_numbers(snapshots, "snapshot"), default=0) if snapshots is not None else 0
-    if number - last_snapshot >= compact_every:
+    _commit(spark, path, "merge", number)
+    if number - snapshot >= compact_every:
         compact_latest(spark, path, schema, key, values)
     return read_latest(spark, path, schema, key, values)

@@ -91,3 +91,29 @@ def test_keyed_table_merges_in_any_batches_and_compacts(spark, data_dir, scratch
     schema = raw.select("order_details_id", *values, "received_at").schema
     tables.compact_latest(spark, path, schema, "order_details_id", values)
     assert sorted(tables.read_latest(spark, path, schema, "order_details_id", values).collect()) == expected
+
+
+def test_keyed_merge_stopped_before_its_log_entry_is_invisible(spark, data_dir, scratch_dir, monkeypatch):
+    from ovenworks.plans import tables
+
+    raw = jobs.read_raw_tables(spark, data_dir).order_lines
+    values = ["order_id", "pizza_id", "quantity"]
+    path = f"{scratch_dir}/latest"
+    early, late = raw.where("received_at < '2015-07-01'"), raw.where("received_at >= '2015-07-01'")
+    first = sorted(tables.upsert_latest(spark, path, early, "order_details_id", values).collect())
+
+    real_commit = tables._commit
+
+    def stop(spark_, path_, kind, number):
+        raise RuntimeError("stopped before the log entry")
+
+    monkeypatch.setattr(tables, "_commit", stop)
+    try:
+        tables.upsert_latest(spark, path, late, "order_details_id", values)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(tables, "_commit", real_commit)
+    schema = raw.select("order_details_id", *values, "received_at").schema
+    assert sorted(tables.read_latest(spark, path, schema, "order_details_id", values).collect()) == first
+    again = tables.upsert_latest(spark, path, late, "order_details_id", values)
+    assert sorted(again.collect()) == sorted(feed.merge_latest(None, raw, "order_details_id", values).collect())
