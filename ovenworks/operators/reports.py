@@ -7,9 +7,9 @@ exactly in DECIMAL and rounded to 6 decimals (see ``functions.numeric``).  Calen
 from ``order_date`` and hours from epoch arithmetic, so they do not depend on the session time
 zone.
 
-Windows without a partition key appear only over results whose size is bounded by a business
-dimension rather than by data volume (the ten rows of a top-k, the days of the calendar, the
-distinct unit counts of an order), never over fact rows.
+Grand totals come from scalar subqueries over aggregated rows.  Windows without a partition
+key appear only over results whose size is bounded by a business dimension rather than by data
+volume (the ten rows of a top-k, the days of the calendar), never over fact rows.
 """
 
 from __future__ import annotations
@@ -193,16 +193,12 @@ def approx_heavy_products(fact: DataFrame, min_share: float = 0.05) -> DataFrame
     """Products holding at least ``min_share`` of all fact rows, with their line counts.
 
     The counts are exact: a hash aggregation with partial aggregation sends at most one row
-    per product and map task through the shuffle, which is as cheap as a sketch here, and the
-    total is summed over the per-product rows (bounded by the catalogue), not the fact.
+    per product and map task through the shuffle, which is as cheap as a sketch here.  The
+    total is a scalar subquery over the per-product rows, which reuses their shuffle.
     """
     per_product = fact.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = F.sum("lines_estimate").over(Window.partitionBy())
-    return (
-        per_product.withColumn("_total", total)
-        .where(F.col("lines_estimate") >= F.col("_total") * min_share)
-        .select("pizza_id", "lines_estimate")
-    )
+    total = per_product.agg(F.sum("lines_estimate")).scalar()
+    return per_product.where(F.col("lines_estimate") >= total * min_share).select("pizza_id", "lines_estimate")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -307,10 +303,11 @@ def order_revenue(fact: DataFrame) -> DataFrame:
 def order_size_distribution(orders: DataFrame) -> DataFrame:
     """How many orders hold each number of units, and their share of all orders.
 
-    The total is summed over the per-units rows (one per distinct unit count), not the orders.
+    The total is a scalar subquery over the per-units rows (one per distinct unit count), which
+    reuses their shuffle.
     """
     per_units = orders.groupBy("units").agg(F.count(F.lit(1)).alias("orders"))
-    return per_units.withColumn("share", ratio(F.col("orders"), F.sum("orders").over(Window.partitionBy())))
+    return per_units.withColumn("share", ratio(F.col("orders"), per_units.agg(F.sum("orders")).scalar()))
 
 
 def catering_orders(orders: DataFrame, min_units: int = 20) -> DataFrame:
