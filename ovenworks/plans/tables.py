@@ -19,9 +19,10 @@ from ovenworks.operators.feed import merge_latest
 def write_quarantine(
     spark: SparkSession, raw: DataFrame, table: str, path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Writes the rows of ``table`` that cleaning rejects, with their reason, to ``path``."""
+    """Writes the rows of ``table`` that cleaning rejects, with their reason, to a new table at
+    ``path`` (an existing path is an error: quarantined rows are never replaced silently)."""
     rejected = rejected_rows(raw, table, rules)
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.schema(rejected.schema).parquet(path)
 
 
