@@ -44,3 +44,11 @@ def test_analysis_table_matches_reference_sql(spark, data_dir, scratch_dir):
     out = f"{scratch_dir}/stored"
     etl.run_sales_etl(spark, jobs.read_raw_tables(spark, data_dir), out)
     assert_same_rows(etl.run_sales_analysis(spark, out), data_dir, etl.SALES_ANALYSIS_SQL)
+
+
+def test_distinct_orders_sketch_option_is_close_to_exact(spark, data_dir):
+    fact = jobs._fact(spark, data_dir)
+    exact = {r.order_date: r.orders_estimate for r in reports.approx_distinct_orders_by_day(fact).collect()}
+    sketch = {r.order_date: r.orders_estimate for r in reports.approx_distinct_orders_by_day(fact, 0.01).collect()}
+    assert exact.keys() == sketch.keys()
+    assert all(abs(sketch[d] - exact[d]) <= 0.1 * exact[d] for d in exact)

@@ -30,6 +30,7 @@ UNORDERED = [
     (jobs.top_products_per_month, reports.TOP_PRODUCTS_PER_MONTH_SQL),
     (jobs.approx_heavy_products, reports.APPROX_HEAVY_PRODUCTS_SQL),
     (jobs.daily_revenue, reports.DAILY_REVENUE_SQL),
+    (jobs.approx_distinct_orders_by_day, reports.APPROX_DISTINCT_ORDERS_BY_DAY_SQL),
     (jobs.hourly_sales_profile, reports.HOURLY_SALES_PROFILE_SQL),
     (jobs.weekday_hour_heatmap, reports.WEEKDAY_HOUR_HEATMAP_SQL),
     (jobs.average_order_value_by_month, reports.AVERAGE_ORDER_VALUE_BY_MONTH_SQL),
