@@ -6,6 +6,10 @@ types (the weekday's share of all units in the same weeks, times seven).  Poolin
 pattern over types keeps it stable for types that sell a few units a day, and averaging whole
 weeks smooths the day-to-day noise that a same-day-last-week forecast carries in full.
 
+The backtest scores absolute errors, so the point forecast is the median of a Poisson count
+with that expected value (zero below ln 2, else about ``floor(mean + 1/3 - 0.02/mean)``), which
+minimises expected absolute error for the sparse daily counts of a single product type.
+
 Everything is aggregations over the training rows: per (type, day) units, per type levels,
 seven weekday factors (a seven-row table, the only broadcast), and a grid of each trained type
 times the horizon's days built with ``sequence``.
@@ -59,16 +63,21 @@ def daily_demand_forecast(
         .join(F.broadcast(factors), "_weekday", "left")
         .join(actual, ["pizza_type_id", "order_date"], "left")
     )
+    expected = F.greatest(F.coalesce(F.col("_level") * F.coalesce("_factor", F.lit(1.0)), F.lit(0.0)), F.lit(0.0))
     return forecast.select(
         "pizza_type_id",
         "order_date",
-        F.greatest(F.coalesce(F.col("_level") * F.coalesce("_factor", F.lit(1.0)), F.lit(0.0)), F.lit(0.0))
-        .cast("double")
-        .alias("forecast_units"),
+        poisson_median(expected).alias("forecast_units"),
         F.coalesce("units", F.lit(0)).cast("bigint").alias("actual_units"),
     )
 
 
+def poisson_median(mean: F.Column) -> F.Column:
+    """The median of a Poisson count with the given mean, as DOUBLE (0 for means below ln 2)."""
+    approx = F.floor(mean + F.lit(1.0 / 3.0) - F.lit(0.02) / F.greatest(mean, F.lit(1e-9)))
+    return F.when(mean < F.lit(0.6931471805599453), F.lit(0.0)).otherwise(approx.cast("double"))
+
+
 def seasonal_naive_baseline(fact: DataFrame, forecast: DataFrame) -> DataFrame:
     """The same-weekday-last-week forecast for the rows of ``forecast``: each type's units seven
     days earlier in the fact (0 if none)."""
