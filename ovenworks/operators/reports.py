@@ -250,17 +250,28 @@ def busiest_days(fact: DataFrame, k: int = 10) -> DataFrame:
 def cumulative_daily_revenue(fact: DataFrame) -> DataFrame:
     """Each date's revenue and the running total since the first sales day.
 
-    The running sum is taken over exact daily sums, one row per calendar day, so its single
-    ordered partition holds at most a few hundred rows per year of data.
+    The running sum is taken over exact daily sums: within each year by a window partitioned by
+    year, plus the exact total of all earlier years.  The only window without a partition key
+    runs over one row per year.
     """
-    per_day = fact.groupBy("order_date").agg(exact_money_sum("total_price").alias("_exact"))
-    running = F.sum("_exact").over(
-        Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_day = fact.groupBy("order_date").agg(exact_money_sum("total_price").alias("_exact")).withColumn(
+        "_year", F.year("order_date")
     )
-    return per_day.select(
+    within_year = F.sum("_exact").over(
+        Window.partitionBy("_year").orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    per_year = per_day.groupBy("_year").agg(F.sum("_exact").alias("_year_total"))
+    earlier_years = per_year.select(
+        "_year",
+        F.coalesce(
+            F.sum("_year_total").over(Window.orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0).cast("decimal(38,12)"),
+        ).alias("_offset"),
+    )
+    return per_day.join(earlier_years, "_year").select(
         "order_date",
         money_value("_exact").alias("revenue"),
-        money_value(running).alias("cumulative_revenue"),
+        money_value(within_year + F.col("_offset")).alias("cumulative_revenue"),
     )
 
 

@@ -81,3 +81,22 @@ def test_zero_totals_give_undefined_ratios_not_errors(spark):
     assert reports.revenue_anomaly_days(fact).count() == 0
     months = {(r.month, r.category): r.share for r in reports.category_share_by_month(fact).collect()}
     assert months == {(1, "free"): None, (2, "paid"): 1.0}
+
+
+def test_running_total_carries_over_years(spark):
+    # Made-up daily sales across three years, with several rows on one day.
+    import datetime as dt
+
+    rows = [
+        (dt.date(2014, 12, 30), 1.25), (dt.date(2014, 12, 31), 2.5), (dt.date(2015, 1, 1), 10.0),
+        (dt.date(2015, 1, 1), 0.75), (dt.date(2015, 6, 1), 3.0), (dt.date(2016, 1, 2), 4.0),
+    ]
+    fact = spark.createDataFrame(rows, "order_date date, total_price double")
+    got = [(r.order_date, r.revenue, r.cumulative_revenue) for r in reports.cumulative_daily_revenue(fact).orderBy("order_date").collect()]
+    assert got == [
+        (dt.date(2014, 12, 30), 1.25, 1.25),
+        (dt.date(2014, 12, 31), 2.5, 3.75),
+        (dt.date(2015, 1, 1), 10.75, 14.5),
+        (dt.date(2015, 6, 1), 3.0, 17.5),
+        (dt.date(2016, 1, 2), 4.0, 21.5),
+    ]
