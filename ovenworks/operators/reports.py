@@ -9,7 +9,7 @@ zone.
 
 Grand totals come from scalar subqueries over aggregated rows.  Windows without a partition
 key appear only over results whose size is bounded by a business dimension rather than by data
-volume (the ten rows of a top-k, the days of the calendar), never over fact rows.
+volume (the ten rows of a top-k, one row per year), never over fact rows.
 """
 
 from __future__ import annotations
