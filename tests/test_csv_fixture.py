@@ -143,3 +143,16 @@ def test_empty_fact_still_leaves_a_readable_table(spark, raw, scratch_dir):
     assert len(result.stored.columns) == 16
     assert etl.run_sales_analysis(spark, out).count() == 0
     assert etl.run_sales_analysis(spark, os.path.join(scratch_dir, "missing")).count() == 0
+
+
+def test_rerun_after_an_interrupted_run_leaves_the_same_table(spark, raw, scratch_dir):
+    out = os.path.join(scratch_dir, "stored")
+    clean = etl.run_sales_etl(spark, raw, out).stored
+    expected = sorted(tuple(map(str, r)) for r in clean.collect())
+    # Made-up leftovers of a stopped run: a stray month and an uncommitted task folder.
+    stray = clean.limit(1).drop("year", "month")
+    stray.write.mode("append").parquet(os.path.join(out, "year=2099", "month=1"))
+    os.makedirs(os.path.join(out, "_temporary", "0"), exist_ok=True)
+    again = etl.run_sales_etl(spark, raw, out).stored
+    assert sorted(tuple(map(str, r)) for r in again.collect()) == expected
+    assert partitions(out) == ["year=2015"]
