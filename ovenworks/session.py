@@ -48,11 +48,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # A remote session has no local SparkContext; its server resolves checkpoints itself.
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
