@@ -52,8 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     try:
         context = spark.sparkContext
     except Exception:
-        # A remote session has no local SparkContext; its server resolves checkpoints itself.
-        spark.conf.set("spark.checkpoint.dir", root)
+        # A remote session has no local SparkContext: use the folder under the warehouse.
         return root
     current = context.getCheckpointDir()
     if current:
