@@ -34,7 +34,7 @@ FACT_REPORTS = {
         "top_products_per_month", "approx_heavy_products", "daily_revenue", "hourly_sales_profile",
         "weekday_hour_heatmap", "average_order_value_by_month", "busiest_days", "cumulative_daily_revenue",
         "month_over_month_growth", "revenue_anomaly_days", "order_revenue", "approx_distinct_orders_by_day",
-        "peak_hour_per_weekday", "category_share_by_month",
+        "peak_hour_per_weekday", "category_share_by_month", "basket_size_by_hour",
     )
 }
 

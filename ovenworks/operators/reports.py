@@ -620,6 +620,17 @@ def category_share_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_by_hour(fact: DataFrame) -> DataFrame:
+    """Orders per hour of day by basket size (distinct product types on the order), for
+    kitchen load planning.  An order is an (order_id, order_timestamp) pair of the fact."""
+    per_order = fact.groupBy("order_id", "order_timestamp").agg(
+        F.countDistinct("pizza_type_id").alias("basket_size")
+    )
+    return per_order.groupBy(utc_hour("order_timestamp").alias("hour"), "basket_size").agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+
+
 PEAK_HOUR_PER_WEEKDAY_SQL = _WITH_FACT + f""",
 per_hour AS (
   SELECT CAST(isodow(order_date) AS INTEGER) AS weekday, CAST(hour(order_timestamp) AS INTEGER) AS hour,
@@ -641,3 +652,12 @@ SELECT year, month, category, CAST(round(exact, 6) AS DOUBLE) AS revenue,
   CAST(exact AS DOUBLE) / CAST(sum(exact) OVER (PARTITION BY year, month) AS DOUBLE) AS share
 FROM per_cell
 """
+
+BASKET_SIZE_BY_HOUR_SQL = _WITH_FACT + r""",
+per_order AS (
+  SELECT order_id, order_timestamp, count(DISTINCT pizza_type_id) AS basket_size
+  FROM sales_fact GROUP BY order_id, order_timestamp
+)
+SELECT CAST(hour(order_timestamp) AS INTEGER) AS hour, basket_size, count(*) AS orders
+FROM per_order GROUP BY 1, 2
+"""

@@ -362,6 +362,10 @@ def category_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.category_share_by_month(_fact(spark, base_dir))
 
 
+def basket_size_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.basket_size_by_hour(_fact(spark, base_dir))
+
+
 def till_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales fact of the till CSV exports: their parsed lines cleaned by the order line rules
     and joined to the shop's orders and catalogue like delivered lines."""

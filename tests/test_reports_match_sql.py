@@ -42,6 +42,7 @@ UNORDERED = [
     (jobs.catering_orders, reports.CATERING_ORDERS_SQL),
     (jobs.peak_hour_per_weekday, reports.PEAK_HOUR_PER_WEEKDAY_SQL),
     (jobs.category_share_by_month, reports.CATEGORY_SHARE_BY_MONTH_SQL),
+    (jobs.basket_size_by_hour, reports.BASKET_SIZE_BY_HOUR_SQL),
 ]
 
 ORDERED = [
