@@ -40,6 +40,7 @@ FACT_REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="ovenworks")
     sub = parser.add_subparsers(dest="command", required=True)
     p_etl = sub.add_parser("etl", help="clean the raw tables and store the sales fact")

@@ -55,6 +55,7 @@ Check = tuple[str, Column]
 
 
 def any_null(columns: list[str]) -> Column:
+    """True when any of ``columns`` is NULL."""
     cond = F.lit(False)
     for c in columns:
         cond = cond | F.col(c).isNull()
@@ -98,6 +99,7 @@ def distinct_rows(raw: DataFrame, columns: list[str], keep: tuple[str, ...] = ()
 
 
 def order_line_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
+    """The order line rules: complete rows, then the quantity range."""
     q = F.col("quantity")
     return [
         ("null_field", any_null(ORDER_LINE_COLUMNS)),
@@ -106,6 +108,7 @@ def order_line_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
 
 
 def normalize_order_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines with the product id trimmed and lower-cased (``keep`` columns carried)."""
     return df.select(
         "order_details_id", "order_id", normalize_text("pizza_id").alias("pizza_id"), "quantity", *keep
     )
@@ -128,6 +131,7 @@ def _order_header_parts() -> tuple[Column, Column]:
 
 
 def order_header_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
+    """The order header rules: complete rows, a strict real date, a strict time, the expected year."""
     order_date, seconds = _order_header_parts()
     # Once the date is valid its year is its first four digits; reading them avoids parsing
     # the date a second time per row.
@@ -167,6 +171,7 @@ def parse_kept_orders(kept: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def product_type_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
+    """The product type rules: complete rows."""
     return [("null_field", any_null(PRODUCT_TYPE_COLUMNS))]
 
 
@@ -190,6 +195,7 @@ def clean_product_types(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
 
 
 def product_checks(rules: CleaningRules = DEFAULT_RULES) -> list[Check]:
+    """The product rules: complete rows, an allowed size, a plain price, a price in range."""
     size = normalize_text("size")
     price_text = normalize_text("price")
     price = parse_unsigned_number(price_text)

@@ -60,6 +60,7 @@ def build_sales_fact(
 
 
 def fact_from_clean(clean: CleanTables) -> DataFrame:
+    """The sales fact from the four clean tables."""
     return build_sales_fact(clean.order_lines, clean.orders, clean.product_types, clean.products)
 
 

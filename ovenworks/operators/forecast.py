@@ -27,6 +27,7 @@ from ovenworks.functions.temporal import iso_weekday
 
 
 def daily_units(fact: DataFrame) -> DataFrame:
+    """Units per product type and order date."""
     return fact.groupBy("pizza_type_id", "order_date").agg(F.sum("quantity").cast("bigint").alias("units"))
 
 
@@ -88,5 +89,6 @@ def seasonal_naive_baseline(fact: DataFrame, forecast: DataFrame) -> DataFrame:
 
 
 def weighted_absolute_percentage_error(df: DataFrame, predicted: str, actual: str = "actual_units") -> float:
+    """Sum of absolute errors over the sum of actual units (an action; returns a float)."""
     row = df.agg(F.sum(F.abs(F.col(predicted) - F.col(actual))).alias("e"), F.sum(actual).alias("a")).first()
     return float(row.e) / float(row.a) if row.a else 0.0

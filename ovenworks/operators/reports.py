@@ -86,14 +86,17 @@ def _lines_units_revenue() -> list:
 
 
 def revenue_by_size(fact: DataFrame) -> DataFrame:
+    """Lines, units and revenue per product size."""
     return fact.groupBy("size").agg(*_lines_units_revenue())
 
 
 def revenue_by_pizza_type(fact: DataFrame) -> DataFrame:
+    """Lines, units and revenue per product type with its name and category."""
     return fact.groupBy("pizza_type_id", "name", "category").agg(*_lines_units_revenue())
 
 
 def revenue_by_category_month(fact: DataFrame) -> DataFrame:
+    """Units and revenue per category and calendar month."""
     return fact.groupBy(
         "category",
         F.year("order_date").alias("year"),
@@ -214,20 +217,24 @@ def _orders_units_revenue() -> list:
 
 
 def daily_revenue(fact: DataFrame) -> DataFrame:
+    """Distinct orders, units and revenue per order date (dates without sales are absent)."""
     return fact.groupBy("order_date").agg(*_orders_units_revenue())
 
 
 def hourly_sales_profile(fact: DataFrame) -> DataFrame:
+    """Distinct orders, units and revenue per hour of the day, all dates together."""
     return fact.groupBy(utc_hour("order_timestamp").alias("hour")).agg(*_orders_units_revenue())
 
 
 def weekday_hour_heatmap(fact: DataFrame) -> DataFrame:
+    """Distinct orders and revenue per weekday (1 = Monday) and hour of the day."""
     return fact.groupBy(
         iso_weekday("order_date").alias("weekday"), utc_hour("order_timestamp").alias("hour")
     ).agg(F.countDistinct("order_id").alias("orders"), money_sum("total_price").alias("revenue"))
 
 
 def average_order_value_by_month(fact: DataFrame) -> DataFrame:
+    """Distinct orders, revenue and revenue per order for each calendar month."""
     monthly = fact.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         F.countDistinct("order_id").alias("orders"), money_sum("total_price").alias("revenue")
     )
@@ -322,6 +329,7 @@ def order_size_distribution(orders: DataFrame) -> DataFrame:
 
 
 def catering_orders(orders: DataFrame, min_units: int = 20) -> DataFrame:
+    """Orders of at least ``min_units`` units, with their lines, units and revenue."""
     return orders.where(F.col("units") >= min_units)
 
 

@@ -33,6 +33,7 @@ class RawTables(NamedTuple):
 
 
 def table_path(base_dir: str, name: str, suffix: str = "parquet") -> str:
+    """The file of one table: ``<base_dir>/<name>.<suffix>``."""
     return f"{base_dir.rstrip('/')}/{name}.{suffix}"
 
 

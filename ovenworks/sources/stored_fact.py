@@ -40,6 +40,7 @@ def write_partitioned_fact(fact: DataFrame, path: str) -> None:
 
 
 def empty_stored_fact(spark: SparkSession) -> DataFrame:
+    """An empty DataFrame with the stored fact schema."""
     return spark.createDataFrame([], STORED_FACT_SCHEMA)
 
 
