@@ -69,28 +69,70 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Lattice:
-    """Draws segmentations.  ``sharpness`` multiplies log weights: high values favour the best path."""
+class Trie:
+    """Pieces by their characters, as a hash table that takes many steps at once."""
 
-    def __init__(self, pieces: Pieces, sharpness: float = 1.0):
-        self.letters = np.array(sorted({ord(c) for t in pieces.texts for c in t}), np.int64)
-        letter_of = {c: i + 1 for i, c in enumerate(self.letters.tolist())}
-        self.width = len(self.letters) + 1
+    SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self, texts: list[str]):
+        letters = sorted({ord(c) for t in texts for c in t})
+        self.letter_of = np.zeros(0x110000, np.int32)  # 0: in no piece
+        self.letter_of[letters] = np.arange(1, len(letters) + 1)
+        number = {chr(c): i + 1 for i, c in enumerate(letters)}
+        self.width = len(letters) + 1
         children: dict[int, int] = {}
         ends = {}
-        for number, text in enumerate(pieces.texts):
+        for piece, text in enumerate(texts):
             node = 0
             for c in text:
-                node = children.setdefault(node * self.width + letter_of[ord(c)], len(children) + 1)
-            ends[node] = number
-        self.keys = np.array(sorted(children), np.int64)
-        self.child = np.array([children[k] for k in self.keys.tolist()], np.int64)
-        self.piece_at = np.full(len(children) + 1, -1, np.int64)
+                node = children.setdefault(node * self.width + number[c], len(children) + 1)
+            ends[node] = piece
+        self.piece_at = np.full(len(children) + 1, -1, np.int32)
         self.piece_at[list(ends)] = list(ends.values())
-        self.weights = np.array(pieces.weights) * sharpness
-        self.byte_weight = float(self.weights.min()) - 1.0
-        self.ids = np.array(pieces.ids, np.int64)
-        self.byte_ids = np.array(pieces.byte_ids, np.int64)
+
+        self.first = np.array([0, *(children.get(n, 0) for n in range(1, self.width))], np.int32)
+
+        keys = np.array(list(children), np.int64)
+        size = 1 << (4 * len(keys)).bit_length()
+        self.shift, self.mask = np.uint64(65 - size.bit_length()), size - 1
+        self.keys, self.child = np.full(size, -1, np.int64), np.zeros(size, np.int32)
+        slot, left = self.slot(keys), np.arange(len(keys))
+        while len(left):
+            free = left[self.keys[slot[left]] < 0]
+            free = free[np.unique(slot[free], return_index=True)[1]]
+            self.keys[slot[free]], self.child[slot[free]] = keys[free], free + 1
+            left = np.setdiff1d(left, free, assume_unique=True)
+            slot[left] = (slot[left] + 1) & self.mask
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return ((keys.astype(np.uint64) * self.SPREAD) >> self.shift).astype(np.int64)
+
+    def step(self, nodes: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The node that each letter leads to; 0 if there is none."""
+        keys = nodes * np.int64(self.width) + letters
+        slot = self.slot(keys)
+        found = self.keys[slot]
+        reached = np.where(found == keys, self.child[slot], 0)
+        left = np.flatnonzero((found != keys) & (found >= 0))
+        while len(left):
+            slot[left] = (slot[left] + 1) & self.mask
+            found = self.keys[slot[left]]
+            hit = found == keys[left]
+            reached[left[hit]] = self.child[slot[left[hit]]]
+            left = left[~hit & (found >= 0)]
+        return reached
+
+
+class Lattice:
+    """Draws segmentations.  ``sharpness`` multiplies log weights: high values favour the best path."""
+
+    def __init__(self, pieces: Pieces, sharpness: float = 1.0):
+        self.trie = Trie(pieces.texts)
+        self.weights = np.exp(np.array(pieces.weights) * sharpness).astype(np.float32)
+        self.byte_weight = float(self.weights.min()) / 2
+        self.ids = np.array(pieces.ids, np.int32)
+        self.byte_ids = np.array(pieces.byte_ids, np.int32)
         self.top = int(max(self.ids.max(), self.byte_ids.max())) + 1
         self.bytes_of: list[bytes] = [b""] * self.top
         for i, text in zip(pieces.ids, pieces.texts):
@@ -98,87 +140,86 @@ class Lattice:
         for value, i in enumerate(pieces.byte_ids):
             self.bytes_of[i] = bytes([value])
 
-    def arcs(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Every piece at every place: first and last character, id and log weight.  Characters
-        without a piece get an arc with an id from ``top`` on, plus their code point."""
-        letter = np.searchsorted(self.letters, codes)
-        letter = np.where(self.letters[np.minimum(letter, self.width - 2)] == codes, letter + 1, 0)
-        at, node, depth, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
-        bare = np.ones(len(codes), bool)
-        while len(at):
-            key = node * self.width + letter[at + depth]
-            place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            hit = self.keys[place] == key
-            at, node = at[hit], self.child[place[hit]]
-            piece = self.piece_at[node]
-            whole = piece >= 0
-            found.append((at[whole], at[whole] + depth, piece[whole]))
-            if depth == 0:
-                bare[at[whole]] = False
-            depth += 1
-            inside = at + depth < len(codes)
-            at, node = at[inside], node[inside]
-        first, last, piece = (np.concatenate(x) for x in zip(*found))
-        rest = np.flatnonzero(bare)
-        size = 1 + (codes[rest] > 0x7F) + (codes[rest] > 0x7FF) + (codes[rest] > 0xFFFF)
-        return (
-            np.concatenate([first, rest]),
-            np.concatenate([last, rest]),
-            np.concatenate([self.ids[piece], self.top + codes[rest]]),
-            np.concatenate([self.weights[piece], size * self.byte_weight]),
-        )
-
-    def sample(self, words: list[str], word_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Draw a segmentation for each place, which holds word ``word_of[i]`` (without spaces, a
-        space is put before it) and has its own key.  Returns all pieces in order, and how many
-        each place has."""
-        codes = np.frombuffer((" " + " ".join(words)).encode("utf-32-le"), np.uint32).astype(np.int64)
-        starts = np.flatnonzero(codes == 32)
-        start_of = np.repeat(starts, np.diff(np.append(starts, len(codes))))
-        first, last, piece, weight = self.arcs(codes)
-
-        # Forward: all words at once, one character further each time.
-        reach = last - start_of[last]
-        order = np.lexsort((last, reach))
-        first, last, piece, weight, reach = (x[order] for x in (first, last, piece, weight, reach))
-        opens = np.flatnonzero(np.diff(last, prepend=-1))
-        group = np.repeat(np.arange(len(opens)), np.diff(np.append(opens, len(last))))
-        from_start = first == start_of[first]
-        total = np.zeros(len(codes))
-        steps = np.searchsorted(reach, np.arange(reach[-1] + 2))
-        for a, b in zip(steps[:-1], steps[1:]):
-            weight[a:b] += np.where(from_start[a:b], 0.0, total[first[a:b] - 1])
-            own = opens[group[a] : group[b - 1] + 1] - a
-            most = np.maximum.reduceat(weight[a:b], own)
-            share = np.exp(weight[a:b] - most[group[a:b] - group[a]])
-            total[last[a + own]] = most + np.log(np.add.reduceat(share, own))
-
-        # Backward: arcs by last character, as running shares from that character's number to the next.
-        chance = np.exp(weight - total[last])
-        order = np.argsort(last, kind="stable")
-        first, last, piece, chance, from_start = (x[order] for x in (first, last, piece, chance, from_start))
-        opens = np.flatnonzero(np.diff(last, prepend=-1))
-        sums = np.cumsum(chance)
-        before = np.repeat(sums[opens] - chance[opens], np.diff(np.append(opens, len(last))))
-        bounds = last + np.minimum(sums - before, 1.0)
-        bounds[np.append(opens[1:], len(last)) - 1] = last[np.append(opens[1:], len(last)) - 1] + 1.0
-
-        ends = np.append(starts[1:], len(codes)) - 1
-        active, at, drawn, counts = np.arange(len(word_of)), ends[word_of], [], np.zeros(len(word_of), np.int64)
-        step = np.uint64(0)
+    def arcs(self, codes: np.ndarray, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight and id of the piece of each length that ends at each character.  Characters
+        without a piece get one with an id from ``top`` on, plus their code point."""
+        letters = self.trie.letter_of[codes]
+        letters[heads] = 0
+        at, node, found = np.arange(len(codes)), self.trie.first[letters], []
+        while True:
+            at, node = at[node > 0], node[node > 0]
+            own = self.trie.piece_at[node]
+            whole = np.flatnonzero(own >= 0)
+            found.append((at[whole], own[whole]))
+            at = at + 1
+            if len(at) and at[-1] == len(codes):
+                at, node = at[:-1], node[:-1]
+            if not len(at):
+                break
+            node = self.trie.step(node, letters[at])
+        weight = np.zeros((len(codes), len(found)), np.float32)
+        piece = np.zeros((len(codes), len(found)), np.int32)
+        for size, (at, own) in enumerate(found):
+            weight[at, size] = self.weights[own]
+            piece[at, size] = self.ids[own]
+        bare = weight[:, 0] == 0
+        bare[heads] = False
+        rest = codes[bare]
+        weight[bare, 0] = self.byte_weight ** (1 + (rest > 0x7F) + (rest > 0x7FF) + (rest > 0xFFFF))
+        piece[bare, 0] = self.top + rest
+        return weight, piece
+
+    def sample(self, words: str, word_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Draw a segmentation for each place, which holds word ``word_of[i]`` and has its own key.
+
+        In ``words`` two spaces stand before each word: a head, where its paths start, and the space
+        that belongs to the word.  Returns all pieces in order, and how many each place has.
+        """
+        codes = np.frombuffer(words.encode("utf-32-le"), np.int32)
+        heads = np.flatnonzero(codes == 32)[::2]
+        sizes = np.diff(np.append(heads, len(codes)))
+        share, piece = self.arcs(codes, heads)
+
+        # Forward: all words at once, one character further each time.  ``ratio`` holds the paths' weight
+        # up to each of the last characters, over that up to the last one, so long words can't underflow.
+        # Weights become running shares.
+        longest_first = heads[np.argsort(-sizes, kind="stable")]
+        reaching = np.searchsorted(np.sort(-sizes), -np.arange(sizes.max() + 1))
+        ratio = np.zeros((len(heads), share.shape[1]))
+        ratio[:, 0] = 1.0
+        for reach in range(1, int(sizes.max())):
+            ends = longest_first[: reaching[reach]] + reach
+            ratio = ratio[: len(ends)]
+            paths = np.cumsum(share[ends] * ratio, axis=1)
+            whole = paths[:, -1:]
+            share[ends] = paths / whole
+            ratio[:, 1:] = ratio[:, :-1] / whole
+            ratio[:, 0] = 1.0
+
+        # Backward: draw the last piece of each place, then the one before it.  Equal words go together.
+        active = np.argsort(word_of)
+        head = heads[word_of[active]]
+        at, own = head + sizes[word_of[active]] - 1, keys[active]
+        drawn, counts, step = [], np.zeros(len(word_of), np.int64), np.uint64(0)
         while len(active):
             step += np.uint64(1)
             with np.errstate(over="ignore"):
-                random = (mixed(keys[active] + step * GOLDEN) >> np.uint64(12)).astype(np.float64) * 2.0**-52
-            arc = np.searchsorted(bounds, at + np.minimum(random, 1 - 1e-8), side="right")
-            drawn.append((active, piece[arc]))
+                    chance = (mixed(own + step * GOLDEN) >> np.uint64(41)).astype(np.float32) * np.float32(2.0**-23)
+            chance = np.minimum(chance, np.float32(1 - 2.0**-22))
+            size = np.zeros(len(at), np.int64)
+            longer = np.flatnonzero(share[at, 0] <= chance)
+            while len(longer):
+                size[longer] += 1
+                longer = longer[share[at[longer], size[longer]] <= chance[longer]]
+            drawn.append((active, piece[at, size]))
             counts[active] += 1
-            more = ~from_start[arc]
-            active, at = active[more], first[arc[more]] - 1
+            at = at - size - 1
+            more = at > head
+            active, at, head, own = active[more], at[more], head[more], own[more]
         offset = np.cumsum(counts)
-        out = np.empty(int(offset[-1]) if len(offset) else 0, np.int64)
-        for number, (place, ids) in enumerate(drawn):
-            out[offset[place] - 1 - number] = ids
+        out = np.empty(int(offset[-1]), np.int32)
+        for number, (place, ids) in enumerate(drawn, 1):
+            out[offset[place] - number] = ids
         return self._with_bytes(out, counts)
 
     def _with_bytes(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -210,16 +251,17 @@ class Lattice:
         split = pc.split_pattern(texts, " ")
         sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         distinct = split.flatten().dictionary_encode()
+        words = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct.dictionary)], distinct.dictionary), "  ")[0]
         filled = pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0
         row = np.repeat(np.arange(len(sizes)), sizes)
         keep = filled[row]
         if not keep.any():
-            return np.zeros(0, np.int64), np.zeros(len(sizes), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(sizes), np.int64)
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         with np.errstate(over="ignore"):
             own = mixed(np.array(keys, np.uint64)[row] + place.astype(np.uint64) * GOLDEN)
         word_of = distinct.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ids, counts = self.sample(distinct.dictionary.to_pylist(), word_of[keep], own[keep])
+        ids, counts = self.sample("  " + words.as_py(), word_of[keep], own[keep])
         return ids, np.bincount(row[keep], weights=counts, minlength=len(sizes)).astype(np.int64)
 
 
@@ -240,7 +282,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces, sharpness)
-        for batch in slices(batches, text_column, 2 << 20):
+        for batch in slices(batches, text_column):
             keys = [xxhash.xxh64_intdigest(str(k), seed) for k in batch.column(id_column).to_pylist()]
             ids, counts = lattice.encode(batch.column(text_column), keys)
             ends = np.cumsum(counts).tolist()
@@ -249,7 +291,7 @@ def encode_documents(
                 lattice.decode(every[end - n : end]) == text
                 for end, n, text in zip(ends, counts.tolist(), utf8_rows(batch.column(text_column)))
             ]
-            lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(ids.astype(np.int32)))
+            lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(ids))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(id_column), lists, pa.array(counts), pa.array(lossless)],
                 names=[id_column, "pieces", "n_pieces", "lossless"],
