@@ -1,7 +1,7 @@
 """Score the quality of texts by their most similar labelled texts.
 
 A text's terms are pairs of neighbouring characters, with capitals, digits and foreign bytes taken
-as one kind each, and words that repeat the one before.  Counts are weighted by inverse document
+as one kind each, and how many words repeat the one before.  Counts are weighted by inverse document
 frequency, and a truncated singular value decomposition of the labelled texts gives the latent
 space.  Every document is projected there, its cosines with all labelled vectors are computed
 exactly, block by block, and the nearest ones vote with their similarity as weight.
@@ -32,15 +32,18 @@ def _kinds() -> np.ndarray:
 
 KIND = _kinds()
 KINDS = int(KIND.max()) + 1
-TERMS = KINDS * KINDS + 1
+#: From these shares on, words that repeat the one before count as a term each, as if it occurred 1000 times.
+REPEATS = (0.05, 0.1, 0.2, 0.4)
+TERMS = KINDS * KINDS + len(REPEATS)
 
 
 def term_counts(text: bytes) -> np.ndarray:
-    """How often each term occurs; the last one is a word equal to the word before."""
+    """How often each term occurs, for a text of any length."""
     kind = KIND[np.frombuffer(text, np.uint8)]
     counts = np.bincount(kind[:-1] * KINDS + kind[1:], minlength=TERMS) if len(kind) > 1 else np.zeros(TERMS, np.int64)
     words = text.split()
-    counts[-1] = sum(map(eq, words, islice(words, 1, None)))
+    again = sum(map(eq, words, islice(words, 1, None)))
+    counts[-len(REPEATS) :] = [1000 * (again >= max(3, share * len(words))) for share in REPEATS]
     return counts
 
 
@@ -70,7 +73,7 @@ class QualityModel(NamedTuple):
         return np.clip(((weight * self.labels[chosen]).sum(axis=1) + prior) / (weight.sum(axis=1) + 1.0), 0.0, 1.0)
 
 
-def fit_model(counts: np.ndarray, labels: np.ndarray, dimensions: int = 48, neighbours: int = 15) -> QualityModel:
+def fit_model(counts: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 15) -> QualityModel:
     """Fit the latent space to the labelled texts' term counts."""
     if not len(labels):
         return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels.astype(float), neighbours)

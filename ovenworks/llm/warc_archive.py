@@ -112,7 +112,7 @@ def range_cuts(pages: DataFrame, id_column: str, shard_rows: int, finer: int = 1
 def write_archive(
     pages: DataFrame,
     folder: str,
-    shard_rows: int = 20_000,
+    shard_rows: int = 5_000,
     roll_bytes: int = 256 << 20,
     least_revisit_bytes: int = 0,
     date: str = "2024-01-01T00:00:00Z",
