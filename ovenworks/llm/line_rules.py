@@ -69,34 +69,34 @@ def line_passes(line: Column) -> Column:
     )
 
 
-def judged(documents: DataFrame, text_column: str, least_kept: float) -> tuple[DataFrame, dict[str, Column]]:
-    """The documents with one column ``_judged`` of all that is measured, and named columns from it."""
-
-    def measures(words: Column, lines: Column) -> Column:
-        filled = F.filter(lines, lambda x: x.rlike(WORD))
-        return bound(
-            filled,
-            lambda f: bound(
-                F.filter(f, line_passes),
-                lambda good: F.struct(
-                    F.size(words).cast("bigint").alias("n_words"),
-                    F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-                    (F.size(f) - F.size(F.array_distinct(f))).cast("bigint").alias("n_dup_lines"),
-                    words_in_repeated_windows(words).cast("bigint").alias("n_repeat_words"),
-                    F.array_join(good, "\n").alias("cleaned"),
-                ),
-            ),
+def judgement(text: Column, least_kept: float) -> Column:
+    """All that is measured in a text, its ``cleaned`` form and whether it is ``kept``, as one struct."""
+
+    def measures(words: Column, lines: Column, good: Column) -> Column:
+        repeated = words_in_repeated_windows(words)
+        return bound(repeated, lambda n_repeat: bound(F.array_join(good, "\n"), lambda cleaned: result(words, lines, n_repeat, cleaned)))
+
+    def result(words: Column, lines: Column, n_repeat: Column, cleaned: Column) -> Column:
+        n_words, word_chars = F.size(words).cast("bigint"), F.length(F.array_join(words, "")).cast("bigint")
+        failed = (n_words < 10) | (100 * n_repeat > 20 * n_words)
+        left = F.length(F.regexp_replace(cleaned, r"[\x20\x09-\x0D]+", ""))
+        return F.struct(
+            n_words.alias("n_words"),
+            word_chars.alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOL)).cast("bigint").alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("bigint").alias("n_dup_lines"),
+            n_repeat.cast("bigint").alias("n_repeat_words"),
+            failed.alias("base_failed"),
+            (~failed & (left >= least_kept * word_chars)).alias("kept"),
+            cleaned.alias("cleaned"),
         )
 
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    measured = documents.withColumn("_judged", bound(words, lambda w: measures(w, F.split(text, "\n"))))
-    x = {name: F.col("_judged")[name] for name in ("n_words", "word_chars", "n_dup_lines", "n_repeat_words", "cleaned")}
-    x["n_symbols"] = F.regexp_count(text, F.lit(SYMBOL)).cast("bigint")
-    x["base_failed"] = (x["n_words"] < 10) | (100 * x["n_repeat_words"] > 20 * x["n_words"])
-    left = F.length(F.regexp_replace(x["cleaned"], r"[\x20\x09-\x0D]+", ""))
-    x["kept"] = ~x["base_failed"] & (left >= least_kept * x["word_chars"])
-    return measured, x
+    text = F.coalesce(text, F.lit(""))
+    filled = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
+    return bound(
+        F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),
+        lambda words: bound(filled, lambda lines: bound(F.filter(lines, line_passes), lambda good: measures(words, lines, good))),
+    )
 
 
 def measure_documents(
@@ -109,9 +109,8 @@ def measure_documents(
     Null and empty texts have no words, so they fail.  Repeated rows give repeated results.
     Other columns are neither read nor returned.
     """
-    measured, x = judged(documents.select(id_column, text_column), text_column, least_kept)
-    order = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
-    return measured.select(id_column, *(x[name].alias(name) for name in order))
+    judged = documents.select(id_column, judgement(F.col(text_column), least_kept).alias("_judged"))
+    return judged.select(id_column, "_judged.*").drop("cleaned")
 
 
 def clean_documents(
@@ -121,8 +120,11 @@ def clean_documents(
 
     All columns stay; ``n_chars``, if there is one, follows the new text.
     """
-    measured, x = judged(documents, text_column, least_kept)
-    new = {text_column: x["cleaned"]}
+    none = F.array().cast("array<string>")
+    # A list of one text or none: unlike a filter, exploding it can't lead Spark to judge each text twice.
+    kept = bound(judgement(F.col(text_column), least_kept), lambda j: F.when(j["kept"], F.array(j["cleaned"])).otherwise(none))
+    cleaned = documents.select("*", F.explode(kept).alias("_cleaned"))
+    new = {text_column: F.col("_cleaned")}
     if length_column in documents.columns:
-        new[length_column] = F.length(x["cleaned"]).cast(documents.schema[length_column].dataType)
-    return measured.where(x["kept"]).withColumns(new).select(*documents.columns)
+        new[length_column] = F.length("_cleaned").cast(documents.schema[length_column].dataType)
+    return cleaned.withColumns(new).select(*documents.columns)

@@ -51,6 +51,8 @@ NAME_WORDS = {
 NAME_GROUP = {word: group for group, words in NAME_WORDS.items() for word in words.split()}
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 TELLING_TAGS = BLOCK_TAGS - frozenset("html body div section p span center".split())
+#: Elements that hold text of one purpose, unlike headings, lists and tables.
+PURPOSE_TAGS = frozenset("article aside button dialog footer form head header main menu nav search select textarea".split())
 
 
 class Block(NamedTuple):
@@ -77,6 +79,8 @@ class Blocks(HTMLParser):
             words, tags = text.count(" ") + 1, [t for t, _, _ in self.open]
             features = {f for _, said, _ in self.open for f in said}
             features.add(f"in {tags[-1] if tags else 'none'}")
+            purposes = [f for _, said, _ in self.open for f in said if f.startswith("named") or f[6:] in PURPOSE_TAGS]
+            features.add(f"closest {purposes[-1] if purposes else 'none'}")
             features.add("words " + ("1-3" if words < 4 else "4-9" if words < 10 else "10+"))
             if self.linked * 2 > len(text):
                 features.add("mostly links")

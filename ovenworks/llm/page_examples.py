@@ -12,6 +12,8 @@ SENTENCES = (
     "Short answer: yes.",
     "A river runs behind the mill, and in winter it carries ice down to the harbour where the boats wait.",
     "Why does it matter? Because salt slows the yeast.",
+    "It works.",
+    "And then",
 )
 HEADINGS = ("How the old mill works", "Bread and time", "Questions we hear", "Notes from the harbour")
 
@@ -51,6 +53,7 @@ def example_pages() -> list[str]:
         inside = _aside(n * 7 + 2) if n % 3 == 0 else ""
         top = NAV if n % 2 else MENU.format("menu" if n % 4 else "navbar")
         body = _heading(n) + _prose(n) + inside + _heading(n + 1, "h2") + _prose(n + 1)
+        body += _aside(n + 4) + f"<p data-main>{SENTENCES[(n + 6) % 8]}</p>" if n % 5 < 2 else ""
         body += "<ul><li data-main>flour, water and salt</li><li data-main>a warm place</li></ul>" if n % 4 == 1 else ""
         body += "<table><tr><td data-main>Oven</td><td data-main>250 degrees</td></tr></table>" if n % 6 == 2 else ""
         main = (
@@ -61,10 +64,10 @@ def example_pages() -> list[str]:
             f"<main><article>{body}</article></main>",
             body,
         )[n % 6]
-        header = f"<header><p>The Baker's Paper</p><p>{SENTENCES[n % 6]}</p></header>" if n % 3 else "<div class='header'>The Baker's Paper</div>"
+        header = f"<header><p>The Baker's Paper</p><p>{SENTENCES[n % 8]}</p></header>" if n % 3 else "<div class='header'>The Baker's Paper</div>"
         footer = (
-            f"<footer>&copy; 2020 bakery.example &middot; {SENTENCES[(n + 1) % 6]}</footer>",
-            f"<div class='footer'><p>All rights reserved.</p><p>{SENTENCES[(n + 2) % 6]}</p></div>",
+            f"<footer>&copy; 2020 bakery.example &middot; {SENTENCES[(n + 1) % 8]}</footer>",
+            f"<div class='footer'><p>All rights reserved.</p><p>{SENTENCES[(n + 2) % 8]}</p></div>",
         )[n % 2]
         pages.append(f"<html><head><title>{HEADINGS[n % 4]}</title></head><body>{header}{top}{before}{main}{after}{footer}</body></html>")
     return pages
