@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         for row in result.preview:
             print("  ", row.asDict())
     elif args.command == "analysis":
-        etl.run_sales_analysis(spark, args.input).orderBy("report", "position").show(200, truncate=False)
+        reports = etl.run_sales_analysis(spark, args.input).orderBy("report", "position").cache()
+        reports.show(reports.count(), truncate=False)
     elif args.command == "incremental":
         stored = incremental.run_incremental_load(spark, read_raw_tables(spark, args.input), args.root)
         print("stored rows:", stored.count())

@@ -15,7 +15,7 @@ finds all sets above a minimum support without enumerating candidates.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenworks.functions.numeric import ratio
@@ -51,11 +51,13 @@ def product_type_pairs(fact: DataFrame) -> DataFrame:
     orders."""
     baskets = order_baskets(fact)
     signatures = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("_orders"))
-    pairs = signatures.select(F.explode(_pairs_of(F.col("items"))).alias("_p"), "_orders")
-    counted = pairs.groupBy(F.col("_p.type_a").alias("type_a"), F.col("_p.type_b").alias("type_b")).agg(
-        F.sum("_orders").cast("bigint").alias("orders")
-    )
-    return counted.withColumn("support", ratio(F.col("orders"), _basket_count(baskets)))
+    # A pair without types stands for the basket itself, so the number of baskets comes along.
+    basket = F.expr("array(struct(cast(null AS string) AS type_a, cast(null AS string) AS type_b))")
+    pairs = signatures.select(F.inline(F.concat(basket, _pairs_of(F.col("items")))), "_orders")
+    counted = pairs.groupBy("type_a", "type_b").agg(F.sum("_orders").cast("bigint").alias("orders"))
+    # This window holds one row for each pair of catalogue types.
+    total = F.max(F.when(F.col("type_a").isNull(), F.col("orders"))).over(Window.partitionBy())
+    return counted.withColumn("support", ratio(F.col("orders"), total)).where(F.col("type_a").isNotNull())
 
 
 def _fp_model(baskets: DataFrame, min_support: float, min_confidence: float):

@@ -41,9 +41,13 @@ def join_lines_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.join(orders, "order_id")
 
 
-def join_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Adds product type, size, price, name, category and ingredients by ``pizza_id``."""
-    return df.join(catalog, "pizza_id")
+def join_catalog(df: DataFrame, products: DataFrame, product_types: DataFrame) -> DataFrame:
+    """Adds product type, size and price by ``pizza_id``, then name, category and ingredients.
+
+    Two joins with small tables: Spark would estimate the size of the two joined with each other as
+    the product of their sizes, and could then shuffle all lines instead of broadcasting them.
+    """
+    return df.join(products, "pizza_id").join(product_types, "pizza_type_id")
 
 
 def project_fact(df: DataFrame) -> DataFrame:
@@ -55,8 +59,7 @@ def build_sales_fact(
     lines: DataFrame, orders: DataFrame, product_types: DataFrame, products: DataFrame
 ) -> DataFrame:
     """The denormalised sales fact from the four clean tables."""
-    catalog = product_catalog(products, product_types)
-    return project_fact(join_catalog(join_lines_orders(lines, orders), catalog))
+    return project_fact(join_catalog(join_lines_orders(lines, orders), products, product_types))
 
 
 def fact_from_clean(clean: CleanTables) -> DataFrame:

@@ -6,50 +6,10 @@ use of a built-in Spark operator, so a plan shows exactly the operator it names.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Whole-row distinct on the values as they are."""
-    return df.distinct()
-
-
-def drop_null_rows(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drops rows with a NULL in any of ``columns``."""
-    return df.na.drop("any", subset=list(columns))
-
-
-def filter_range(df: DataFrame, column: str, low, high) -> DataFrame:
-    """Keeps rows with ``low <= column <= high`` (NULLs go)."""
-    return df.where(F.col(column).between(low, high))
-
-
-def filter_allowed_values(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    """Keeps rows whose ``column`` is one of ``values``."""
-    return df.where(F.col(column).isin(list(values)))
-
-
-def filter_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keeps rows where every one of ``columns`` parsed (is not NULL)."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def filter_year(df: DataFrame, column: str, year: int) -> DataFrame:
-    """Keeps rows whose date or timestamp ``column`` falls in ``year``."""
-    return df.where(F.year(column) == year)
-
-
-def project_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Selects ``columns`` in the given order."""
-    return df.select(*columns)
-
-
 def explode_list(df: DataFrame, column: str, alias: str, *keep: str) -> DataFrame:
     """One row per element of an array column (repeats and empty strings kept)."""
     return df.select(F.explode(column).alias(alias), *keep)

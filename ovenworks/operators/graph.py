@@ -4,8 +4,8 @@ The graph is bipartite: types on one side, ingredient texts on the other, an edg
 type's list holds the ingredient (empty items are not ingredients).  Components are found by
 min-label propagation: every type starts with its own id as label; each round an ingredient
 takes the smallest label of its types and a type the smallest label of its ingredients (and
-its own).  Rounds are two joins and two aggregations; they stop when no label changes, after
-at most the graph's diameter.  Labels are checkpointed each round to the session's checkpoint
+its own).  Rounds are two joins and two aggregations; they stop only when no label changes,
+which takes at most as many rounds as the graph is wide.  Labels are checkpointed each round to the session's checkpoint
 folder, so the lineage stays short and a lost executor only costs the current round.
 """
 
@@ -24,10 +24,10 @@ def type_ingredient_edges(clean_types: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``pizza_type_id, component`` where component is the smallest type id reachable."""
     labels = nodes.select("pizza_type_id", F.col("pizza_type_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_ingredient = edges.join(labels, "pizza_type_id").groupBy("ingredient").agg(F.min("label").alias("label"))
         reached = edges.join(per_ingredient, "ingredient").select("pizza_type_id", "label")
         updated = (

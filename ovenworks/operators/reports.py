@@ -14,7 +14,7 @@ volume (the ten rows of a top-k, one row per year), never over fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenworks.functions.numeric import exact_money_sum, money_sum, money_value, ratio
@@ -50,14 +50,22 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
     return sort_calendar_order(labelled, "_month")
 
 
-def ingredient_occurrences(fact: DataFrame, *extra: str) -> DataFrame:
-    """One row per ingredient occurrence of each fact row (repeats and empty strings kept)."""
-    return explode_list(fact, "ingredient_list", "ingredient", *extra)
+def ingredient_totals(fact: DataFrame) -> DataFrame:
+    """``lines`` and ``units`` of each ingredient (repeats and empty strings count).
+
+    Rows are summed per ingredient list first, so only as many as the catalogue has are exploded.
+    """
+    per_list = fact.groupBy("ingredient_list").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    return (
+        explode_list(per_list, "ingredient_list", "ingredient", "lines", "units")
+        .groupBy("ingredient")
+        .agg(F.sum("units").cast("bigint").alias("units"), F.sum("lines").cast("bigint").alias("lines"))
+    )
 
 
 def top_ingredients(fact: DataFrame, k: int = DEFAULT_RULES.top_k) -> DataFrame:
     """The ``k`` most frequent ingredients over fact rows, not weighted by quantity."""
-    per_ingredient = ingredient_occurrences(fact).groupBy("ingredient").agg(F.count(F.lit(1)).alias("freq"))
+    per_ingredient = ingredient_totals(fact).select("ingredient", F.col("lines").alias("freq"))
     return top_k(per_ingredient, "freq", "ingredient", k)
 
 
@@ -67,14 +75,7 @@ def top_ingredients(fact: DataFrame, k: int = DEFAULT_RULES.top_k) -> DataFrame:
 
 def ingredient_units(fact: DataFrame) -> DataFrame:
     """Units sold per ingredient, each occurrence weighted by its line's quantity."""
-    return (
-        ingredient_occurrences(fact, "quantity")
-        .groupBy("ingredient")
-        .agg(
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.count(F.lit(1)).alias("lines"),
-        )
-    )
+    return ingredient_totals(fact)
 
 
 def _lines_units_revenue() -> list:
@@ -257,28 +258,12 @@ def busiest_days(fact: DataFrame, k: int = 10) -> DataFrame:
 def cumulative_daily_revenue(fact: DataFrame) -> DataFrame:
     """Each date's revenue and the running total since the first sales day.
 
-    The running sum is taken over exact daily sums: within each year by a window partitioned by
-    year, plus the exact total of all earlier years.  The only window without a partition key
-    runs over one row per year.
+    The running sum is taken over exact daily sums; its window holds one row per calendar day.
     """
-    per_day = fact.groupBy("order_date").agg(exact_money_sum("total_price").alias("_exact")).withColumn(
-        "_year", F.year("order_date")
-    )
-    within_year = F.sum("_exact").over(
-        Window.partitionBy("_year").orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    per_year = per_day.groupBy("_year").agg(F.sum("_exact").alias("_year_total"))
-    earlier_years = per_year.select(
-        "_year",
-        F.coalesce(
-            F.sum("_year_total").over(Window.orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast("decimal(38,12)"),
-        ).alias("_offset"),
-    )
-    return per_day.join(earlier_years, "_year").select(
-        "order_date",
-        money_value("_exact").alias("revenue"),
-        money_value(within_year + F.col("_offset")).alias("cumulative_revenue"),
+    per_day = fact.groupBy("order_date").agg(exact_money_sum("total_price").alias("_exact"))
+    running = F.sum("_exact").over(Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_day.select(
+        "order_date", money_value("_exact").alias("revenue"), money_value(running).alias("cumulative_revenue")
     )
 
 
@@ -287,12 +272,17 @@ def month_over_month_growth(fact: DataFrame) -> DataFrame:
     monthly = fact.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
         money_sum("total_price").alias("revenue")
     )
-    current = monthly.withColumn("_idx", month_index("year", "month"))
-    previous = current.select((F.col("_idx") + 1).alias("_idx"), F.col("revenue").alias("prev_revenue"))
-    growth = ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"))
-    return current.join(previous, "_idx", "left").select(
-        "year", "month", "revenue", "prev_revenue", growth.alias("growth")
+    # Each month's total feeds its own row and the next month's, so the fact is read once.
+    fed = monthly.withColumn("_idx", month_index("year", "month")).select(
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_ahead"), "_idx", "year", "month", "revenue"
+    )
+    own, before = F.col("_ahead") == 0, F.col("_ahead") == 1
+    paired = fed.groupBy((F.col("_idx") + F.col("_ahead")).alias("_idx")).agg(
+        *(F.max(F.when(own, F.col(c))).alias(c) for c in ("year", "month", "revenue")),
+        F.max(F.when(before, F.col("revenue"))).alias("prev_revenue"),
     )
+    growth = ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"))
+    return paired.where(F.col("year").isNotNull()).select("year", "month", "revenue", "prev_revenue", growth.alias("growth"))
 
 
 def revenue_anomaly_days(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
@@ -369,16 +359,42 @@ def approx_order_value_quantiles(
     )
 
 
-def stratified_order_sample(orders: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A repeatable Bernoulli sample of orders: each row is kept with probability ``fraction``.
+def stratified_order_sample(
+    orders: DataFrame, fraction: float = 0.01, seed: int = 42, tolerance: float = 0.2, large: int = 10_000
+) -> DataFrame:
+    """A repeatable random sample of orders: each row is kept with probability ``fraction``.
 
-    The draw is a hash of the row's key and the seed, mapped to [0, 1), so it depends on neither
-    the partitioning nor the order of the rows: the same seed and input give the same sample on
-    any cluster, and every month is sampled at the same rate.
+    A draw is a hash of the row's key and the seed, so it depends on neither the partitioning nor
+    the order of the rows.  Months of ``large`` orders or more whose sample is off its expected size
+    by more than ``tolerance`` are drawn again, with the next seed derived from the first, until
+    it fits; apart from that, rows are drawn independently.
     """
-    draw = F.xxhash64(F.lit(seed), "order_id", "order_timestamp")
-    uniform = F.pmod(draw, F.lit(1 << 53)).cast("double") / float(1 << 53)
-    return orders.where(uniform < fraction)
+    month = month_index(F.year("order_timestamp"), F.month("order_timestamp"))
+
+    def chosen(draw: Column | int) -> Column:
+        hashed = F.xxhash64(F.lit(seed), F.lit(draw) if isinstance(draw, int) else draw, "order_id", "order_timestamp")
+        return F.pmod(hashed, F.lit(1 << 53)).cast("double") / float(1 << 53) < fraction
+
+    draw_of: dict[int, int] = {}
+    draws = range(8)
+    while True:
+        # One row per month; several draws are counted at once, as nearly every month fits one of them.
+        counts = orders.groupBy(month.alias("month")).agg(
+            F.count(F.lit(1)).alias("n"), F.array(*(F.count_if(chosen(d)) for d in draws)).alias("drawn")
+        )
+        months = [r for r in counts.where(F.col("n") >= large).collect() if r.month not in draw_of]
+        for r in months:
+            fits = [d for d, k in zip(draws, r.drawn) if abs(k - fraction * r.n) <= tolerance * fraction * r.n]
+            if fits:
+                draw_of[r.month] = fits[0]
+        if all(r.month in draw_of for r in months):
+            break
+        draws = range(draws.stop, draws.stop + 8)
+    again = {m: d for m, d in draw_of.items() if d}
+    draw = F.lit(0)
+    for m, d in sorted(again.items()):
+        draw = F.when(month == m, F.lit(d)).otherwise(draw)
+    return orders.where(chosen(draw))
 
 
 # ---------------------------------------------------------------------------------------------

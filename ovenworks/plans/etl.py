@@ -60,17 +60,19 @@ def run_sales_etl(
 def analysis_reports(stored: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The four reports of the analysis job as one table ``report, label, value, position``.
 
-    One scan and one shuffle for all four: every fact row emits one contribution per report
-    (its display name and units, its category and revenue, its month and revenue, and one count
-    per ingredient occurrence), a single hash aggregation sums them exactly by (report, label),
+    One scan for all four: the fact is summed exactly by product type and month, each of these few
+    rows emits one contribution per report (its display name and units, its category and revenue,
+    its month and revenue, and its lines per ingredient), these are summed by (report, label),
     and a window per report numbers the rows in that report's own order.  The window runs over
     the aggregated rows, whose number is bounded by the catalogue (names, categories, months,
     ingredients), not by the data.
     """
-    exact = F.col("total_price").cast(EXACT_MONEY_TYPE)
-    one = F.lit(1).cast(EXACT_MONEY_TYPE)
+    summed = stored.groupBy("name", "category", F.month("order_date").alias("month"), "ingredient_list").agg(
+        F.sum("quantity").cast(EXACT_MONEY_TYPE).alias("units"),
+        F.sum(F.col("total_price").cast(EXACT_MONEY_TYPE)).cast(EXACT_MONEY_TYPE).alias("revenue"),
+        F.count(F.lit(1)).cast(EXACT_MONEY_TYPE).alias("lines"),
+    )
     clean_name = strip_name_affixes(F.col("name"), rules.name_prefix, rules.name_suffix)
-    month = F.month("order_date")
 
     def item(report: str, label, value, order_key) -> F.Column:
         return F.struct(
@@ -81,14 +83,14 @@ def analysis_reports(stored: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
         )
 
     per_row = F.array(
-        item("units_by_product", clean_name, F.col("quantity").cast(EXACT_MONEY_TYPE), F.lit(0)),
-        item("revenue_by_category", F.col("category"), exact, F.lit(0)),
-        item("monthly_revenue", month_label(month), exact, month),
+        item("units_by_product", clean_name, F.col("units"), F.lit(0)),
+        item("revenue_by_category", F.col("category"), F.col("revenue"), F.lit(0)),
+        item("monthly_revenue", month_label("month"), F.col("revenue"), F.col("month")),
     )
     per_ingredient = F.transform(
-        "ingredient_list", lambda i: item("top_ingredients", i, one, F.lit(0))
+        "ingredient_list", lambda i: item("top_ingredients", i, F.col("lines"), F.lit(0))
     )
-    contributions = stored.select(F.inline(F.concat(per_row, per_ingredient)))
+    contributions = summed.select(F.inline(F.concat(per_row, per_ingredient)))
     totals = contributions.groupBy("report", "label", "month_key").agg(F.sum("value").alias("_exact"))
 
     sort_key = (

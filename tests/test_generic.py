@@ -15,13 +15,6 @@ def test_generic_operators(spark):
         ("c", 7, dt.date(2015, 3, 1), [""]),
     ]
     df = spark.createDataFrame(rows, "label string, n int, d date, items array<string>")
-    assert generic.drop_duplicate_rows(df).count() == 3
-    assert generic.drop_null_rows(df, ["n"]).count() == 3
-    assert [r.label for r in generic.filter_range(df, "n", 2, 7).collect()] == ["c"]
-    assert generic.filter_allowed_values(df, "label", ["a", "c"]).count() == 3
-    assert generic.filter_not_null(df, ["label", "n"]).count() == 3
-    assert generic.filter_year(df, "d", 2015).count() == 3
-    assert generic.project_columns(df, ["n", "label"]).columns == ["n", "label"]
     assert sorted(r.item for r in generic.explode_list(df, "items", "item").collect()) == ["", "x", "x", "x", "x", "y", "y"]
     counts = df.groupBy("label").count()
     assert [r.label for r in generic.sort_by_measure(counts, "count", "label").collect()] == ["b", "c", "a"]
