@@ -47,6 +47,12 @@ def term_counts(text: bytes) -> np.ndarray:
     return counts
 
 
+def unit_rows(x: np.ndarray) -> np.ndarray:
+    """Each row at length 1; rows of zeros stay."""
+    length = np.linalg.norm(x, axis=1, keepdims=True)
+    return np.divide(x, length, out=np.zeros_like(x), where=length > 0)
+
+
 class QualityModel(NamedTuple):
     """The projection into the latent space, and the labelled vectors there (of unit length)."""
 
@@ -56,9 +62,7 @@ class QualityModel(NamedTuple):
     neighbours: int
 
     def latent(self, counts: np.ndarray) -> np.ndarray:
-        x = np.log1p(counts).astype(np.float32) @ self.projection
-        length = np.linalg.norm(x, axis=1, keepdims=True)
-        return np.divide(x, length, out=np.zeros_like(x), where=length > 0)
+        return unit_rows(np.log1p(counts, dtype=np.float32) @ self.projection)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """The share of label 1 among the votes.  One vote is split as the labels are, so a text
@@ -73,28 +77,30 @@ class QualityModel(NamedTuple):
         return np.clip(((weight * self.labels[chosen]).sum(axis=1) + prior) / (weight.sum(axis=1) + 1.0), 0.0, 1.0)
 
 
-def fit_model(counts: np.ndarray, labels: np.ndarray, dimensions: int = 32, neighbours: int = 15) -> QualityModel:
-    """Fit the latent space to the labelled texts' term counts."""
-    if not len(labels):
-        return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), labels.astype(float), neighbours)
-    rarity = np.log((1.0 + len(counts)) / (1.0 + (counts > 0).sum(axis=0)))
-    weighted = np.log1p(counts) * rarity
-    used = np.flatnonzero(weighted.any(axis=0))
-    if not len(used):
-        used = np.arange(1)
+def fit_model(
+    counts: np.ndarray, labels: np.ndarray, terms: np.ndarray | None = None, dimensions: int = 32, neighbours: int = 15
+) -> QualityModel:
+    """Fit the latent space to the labelled texts' counts of ``terms`` (all terms if not given)."""
+    if not counts.size:
+        return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((0, 1), np.float32), np.zeros(0), neighbours)
+    terms = np.arange(TERMS) if terms is None else terms
+    rarity = np.log((1.0 + len(counts)) / (1.0 + (counts > 0).sum(axis=0))).astype(np.float32)
+    rows = np.log1p(counts, dtype=np.float32)
+    weighted = rows * rarity
     # Rows of unit length, so that long texts don't decide the space alone.
-    rows = weighted[:, used] / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
-    _, basis = np.linalg.eigh(rows.T @ rows)
-    projection = np.zeros((TERMS, min(dimensions, len(used))), np.float32)
-    projection[used] = rarity[used, None] * basis[:, ::-1][:, : projection.shape[1]]
-    model = QualityModel(projection, np.zeros((0, 1), np.float32), labels.astype(np.float64), neighbours)
-    return model._replace(vectors=model.latent(counts))
+    weighted /= np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
+    _, basis = np.linalg.eigh(weighted.T @ weighted)
+    projection = np.zeros((TERMS, min(dimensions, len(terms))), np.float32)
+    projection[terms] = rarity[:, None] * basis[:, ::-1][:, : projection.shape[1]]
+    vectors = unit_rows(rows @ projection[terms])
+    return QualityModel(projection, vectors, labels.astype(np.float64), neighbours)
 
 
 def labelled_counts(
     documents: DataFrame, labels: DataFrame, label: str, per_label: int, id_column: str, text_column: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """Term counts and labels of at most ``per_label`` texts of each label, chosen by a hash of the id."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Term counts, labels and the terms that occur, of at most ``per_label`` texts of each label,
+    chosen by a hash of the id."""
     usable = labels.where(F.col(label).isin(0, 1) & F.col(id_column).isNotNull()).groupBy(id_column).agg(F.min(label).alias("_label"))
     chosen = None
     for value in (0, 1):
@@ -103,15 +109,19 @@ def labelled_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_column):
-            rows = [term_counts(t).astype(np.uint32).tobytes() for t in utf8_rows(batch.column(text_column))]
-            yield pa.RecordBatch.from_arrays([batch.column("_label"), pa.array(rows, pa.binary())], names=["label", "counts"])
+            found = [(np.flatnonzero(c), c) for c in map(term_counts, utf8_rows(batch.column(text_column)))]
+            terms = pa.array([t.tolist() for t, _ in found], pa.list_(pa.int32()))
+            counts = pa.array([c[t].tolist() for t, c in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("_label"), terms, counts], names=["label", "terms", "counts"])
 
     # At most twice per_label ids, so they can be sent to every task.
     texts = documents.select(id_column, text_column).join(F.broadcast(chosen), id_column).dropDuplicates([id_column])
-    rows = texts.select("_label", text_column).mapInArrow(count, "label int, counts binary").collect()
-    if not rows:
-        return np.zeros((0, TERMS), np.uint32), np.zeros(0)
-    return np.frombuffer(b"".join(r.counts for r in rows), np.uint32).reshape(-1, TERMS), np.array([r.label for r in rows])
+    found = texts.select("_label", text_column).mapInArrow(count, "label int, terms array<int>, counts array<int>").toArrow()
+    terms = np.unique(found.column("terms").combine_chunks().flatten().to_numpy())
+    counts = np.zeros((found.num_rows, len(terms)), np.uint32)
+    for row, own, values in zip(counts, found.column("terms"), found.column("counts")):
+        row[np.searchsorted(terms, own.values.to_numpy())] = values.values.to_numpy()
+    return counts, found.column("label").to_numpy(), terms
 
 
 def score_documents(documents: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
