@@ -159,7 +159,8 @@ def write_archive(
         .withColumn("refers_to", F.expr("CASE WHEN page_id > first_id THEN first_id END"))
         .withColumn("shard", shard_of("page_id"))
         .select("shard", "page_id", "url", "html", "sha1", "refers_to")
-        .repartition(len(cuts) + 1, "shard")
+        # More partitions than shards, so that few partitions get several.
+        .repartition(4 * (len(cuts) + 1), "shard")
         .sortWithinPartitions("shard", "page_id", "sha1", "url")
     )
 
