@@ -52,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     p_inc = sub.add_parser("incremental", help="load newly landed raw rows into a stored fact")
     p_inc.add_argument("--input", required=True)
     p_inc.add_argument("--root", required=True)
+    p_sql = sub.add_parser("sql", help="run SQL over a stored fact, which it sees as sales_fact, and show the result")
+    p_sql.add_argument("sql")
+    p_sql.add_argument("--stored", required=True)
+    p_sql.add_argument("--value", action="append", default=[], metavar="NAME=TEXT", help="bind a value to :NAME")
     p_q = sub.add_parser("query", help="run one named report over raw tables or a stored fact and show it")
     p_q.add_argument("name")
     source = p_q.add_mutually_exclusive_group(required=True)
@@ -77,6 +81,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "incremental":
         stored = incremental.run_incremental_load(spark, read_raw_tables(spark, args.input), args.root)
         print("stored rows:", stored.count())
+    elif args.command == "sql":
+        values = dict(v.split("=", 1) for v in args.value)
+        result = etl.query_stored_fact(spark, args.stored, args.sql, **values).cache()
+        result.show(result.count(), truncate=False)
     elif args.stored:
         report = FACT_REPORTS.get(args.name)
         if report is None:

@@ -23,6 +23,7 @@ from ovenworks.functions.numeric import EXACT_MONEY_TYPE, money_value
 from ovenworks.functions.temporal import month_label
 from ovenworks.functions.text import strip_name_affixes
 from ovenworks.model import DEFAULT_RULES, FACT_COLUMNS, CleaningRules
+from ovenworks.operators.generic import sql_over_view
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES, fact_from_raw
 from ovenworks.operators.profiling import preview_rows, profile_raw_order_lines, profile_sales_fact
 from ovenworks.sources.raw import RawTables
@@ -113,6 +114,22 @@ def run_sales_analysis(spark: SparkSession, stored_path: str, rules: CleaningRul
     return analysis_reports(read_stored_fact(spark, stored_path), rules)
 
 
+#: Per product type, what was sold with an ingredient that has to be recalled.
+RECALLED_INGREDIENT_SQL = """
+SELECT pizza_type_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units,
+  CAST(round(sum(CAST(total_price AS DECIMAL(38, 12))), 6) AS DOUBLE) AS revenue,
+  min(order_date) AS first_sold, max(order_date) AS last_sold
+FROM sales_fact WHERE array_contains(ingredient_list, :ingredient)
+GROUP BY pizza_type_id
+"""
+
+
+def query_stored_fact(spark: SparkSession, stored_path: str, sql: str, **values) -> DataFrame:
+    """Any SQL text over the stored fact, which it sees as ``sales_fact``.  Values are bound to
+    their names (``:name`` in the text), never written into it."""
+    return sql_over_view(spark, read_stored_fact(spark, stored_path), "sales_fact", sql, **values)
+
+
 # Reference SQL (DuckDB dialect) for the analysis table, used by the tests.
 SALES_ANALYSIS_SQL = "WITH" + SALES_FACT_SQL_CTES + r""",
 named AS (

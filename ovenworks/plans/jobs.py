@@ -9,14 +9,28 @@ shared checkpoint folder and return the stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ovenworks.model import ORDER_HEADERS, ORDER_LINES, PRODUCTS
-from ovenworks.operators import baskets, cleaning, fact, feed, forecast, graph, profiling, reports, validation
+from pyspark.sql import functions as F
+
+from ovenworks.model import ORDER_HEADER_COLUMNS, ORDER_HEADERS, ORDER_LINE_COLUMNS, ORDER_LINES, PRODUCTS
+from ovenworks.operators import (
+    baskets,
+    cleaning,
+    fact,
+    feed,
+    forecast,
+    graph,
+    prices,
+    profiling,
+    reconciliation,
+    reports,
+    validation,
+)
 from ovenworks.plans import etl, tables
 from ovenworks.session import checkpoint_root, work_dir
 from ovenworks.sources import till_csv
-from ovenworks.sources.raw import read_raw_tables, read_till_csv_lines
+from ovenworks.sources.raw import read_raw_tables, read_table, read_till_csv_lines
 from ovenworks.sources.stored_fact import read_fact_month
+from ovenworks.streaming.pipelines import fact_with_arrival
 
 
 def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -504,3 +518,42 @@ def till_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = read_raw_tables(spark, base_dir)
     till_lines = till_csv.parse_till_csv(read_till_csv_lines(spark, base_dir))
     return fact.fact_from_raw(raw._replace(order_lines=till_lines))
+
+
+def stored_fact_sql(spark: SparkSession, base_dir: str, sql: str = etl.RECALLED_INGREDIENT_SQL, **values) -> DataFrame:
+    """Runs the ETL job, then any SQL over the stored fact; by default, what was sold with one
+    ``ingredient`` (mozzarella)."""
+    output = work_dir(spark, "sales_etl")
+    etl.run_sales_etl(spark, read_raw_tables(spark, base_dir), output)
+    if sql == etl.RECALLED_INGREDIENT_SQL:
+        values = {"ingredient": "mozzarella"} | values
+    return etl.query_stored_fact(spark, output, sql, **values)
+
+
+# ---------------------------------------------------------------------------------------------
+# Prices and reconciliation
+
+
+def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's prices over the time their lists landed.  Rows with an unusable price are
+    written to a new quarantine table."""
+    lists = read_table(spark, base_dir, "price_lists")
+    prices.unusable_prices(lists).write.parquet(work_dir(spark, "quarantine/price_lists"))
+    return prices.price_history(lists)
+
+
+def till_vs_delivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order, the lines that the tills exported against those delivered to head office."""
+    return reconciliation.till_vs_delivered_lines(
+        read_table(spark, base_dir, "till_lines"), read_raw_tables(spark, base_dir).order_lines
+    )
+
+
+def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each month's revenue has moved since the month was closed."""
+    raw = read_raw_tables(spark, base_dir)
+    first_lines = raw.order_lines.groupBy(*ORDER_LINE_COLUMNS).agg(F.min("received_at").alias("received_at"))
+    first_orders = raw.orders.groupBy(*ORDER_HEADER_COLUMNS).agg(F.min("received_at").alias("received_at"))
+    return reconciliation.month_close_restatement(
+        fact_with_arrival(first_lines, first_orders, raw.product_types, raw.products)
+    )
