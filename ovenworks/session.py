@@ -8,6 +8,7 @@ folder under the SQL warehouse when the session names none.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,11 @@ def build_session(master: str | None = None, app_name: str = "ovenworks", **conf
     return builder.getOrCreate()
 
 
+def is_driver_local(master: str, folder: str) -> bool:
+    """Whether only the driver's machine can be sure to see a folder: a local path on a cluster."""
+    return not re.fullmatch(r"local(\[.*\])?", master) and re.match(r"file:|/|[^:]*$", folder) is not None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set under the warehouse if it has none."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -57,6 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if is_driver_local(context.master, root):
+        raise ValueError(f"executors can't reach {root}: set spark.checkpoint.dir to a shared folder")
     context.setCheckpointDir(root)
     return root
 

@@ -19,3 +19,11 @@ def test_work_folders_live_under_the_checkpoint_root_and_are_fresh(spark):
 def test_session_uses_the_recommended_settings(spark):
     for key in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled", "spark.sql.session.timeZone"):
         assert spark.conf.get(key) == RECOMMENDED_CONF[key]
+
+
+def test_driver_local_folders():
+    from ovenworks.session import is_driver_local
+
+    assert is_driver_local("yarn", "file:/home/me/spark-warehouse/_checkpoints")
+    assert is_driver_local("spark://host:7077", "/tmp/warehouse") and is_driver_local("k8s://x", "spark-warehouse")
+    assert not is_driver_local("yarn", "hdfs://store/warehouse") and not is_driver_local("local[4]", "file:/tmp/x")
