@@ -1,28 +1,22 @@
 """Daily demand forecast per product type, with a backtest against the actual units.
 
-Model: a type's recent level (its mean daily units over the last ``history_weeks`` whole weeks
-before the horizon, days without sales counting as zero) times a weekday factor shared by all
-types (the weekday's share of all units in the same weeks, times seven).  Pooling the weekday
-pattern over types keeps it stable for types that sell a few units a day, and averaging whole
-weeks smooths the day-to-day noise that a same-day-last-week forecast carries in full.
-
-The backtest scores absolute errors, so the point forecast is the median of a Poisson count
-with that expected value (zero below ln 2, else about ``floor(mean + 1/3 - 0.02/mean)``), which
-minimises expected absolute error for the sparse daily counts of a single product type.
-
-Everything is aggregations over the training rows: per (type, day) units, per type levels,
-seven weekday factors (a seven-row table, the only broadcast), and a grid of each trained type
-times the horizon's days built with ``sequence``.
+Absolute errors are least around a median, and a median isn't moved by the rare catering order that
+sells a month's units in a day.  So a type's forecast for a day is the weighted median of its daily
+units on all earlier days since its first sale, days without sales counting as zero.  A day weighs
+half as much for every ``half_life_weeks`` that it lies back, and ``same_weekday_weight`` times as
+much if it falls on the same weekday.
+
+The fact is summed once, to one row per type that holds its units by date.  The number of dates
+bounds the size of a row, whatever the number of sales.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenworks.functions.numeric import ratio
 from ovenworks.functions.temporal import iso_weekday
 
 
@@ -31,54 +25,65 @@ def daily_units(fact: DataFrame) -> DataFrame:
     return fact.groupBy("pizza_type_id", "order_date").agg(F.sum("quantity").cast("bigint").alias("units"))
 
 
+def weighted_median(items: F.Column, value, weight) -> F.Column:
+    """The value at which half the weight of an array's items, sorted by value, is reached."""
+    half = F.aggregate(items, F.lit(0.0), lambda total, item: total + weight(item)) / 2
+    start = F.struct(F.lit(0.0).alias("seen"), F.lit(0.0).alias("median"))
+
+    def step(state, item):
+        median = F.when(state["seen"] < half, value(item)).otherwise(state["median"])
+        return F.struct((state["seen"] + weight(item)).alias("seen"), median.alias("median"))
+
+    return F.aggregate(items, start, step, lambda state: state["median"])
+
+
 def daily_demand_forecast(
     fact: DataFrame,
     start: dt.date = dt.date(2015, 12, 18),
     end: dt.date = dt.date(2015, 12, 31),
-    history_weeks: int = 8,
+    half_life_weeks: float = 16.0,
+    same_weekday_weight: float = 4.0,
 ) -> DataFrame:
     """``pizza_type_id, order_date, forecast_units, actual_units`` for each type seen before
     ``start`` and each day from ``start`` to ``end``."""
-    days = history_weeks * 7
-    history_start = start - dt.timedelta(days=days)
-    per_day = daily_units(fact)
-    training = per_day.where(F.col("order_date") < F.lit(start))
-    recent = training.where(F.col("order_date") >= F.lit(history_start))
-
-    levels = recent.groupBy("pizza_type_id").agg((F.sum("units") / F.lit(days)).alias("_level"))
-    weekday_units = recent.groupBy(iso_weekday("order_date").alias("_weekday")).agg(F.sum("units").alias("_u"))
-    factors = weekday_units.select(
-        "_weekday",
-        # The window spans the seven weekday rows only.
-        F.coalesce(ratio(F.col("_u") * 7.0, F.sum("_u").over(Window.partitionBy())), F.lit(1.0)).alias("_factor"),
+    first, last = F.lit(start), F.lit(end)
+    per_type = (
+        daily_units(fact)
+        .groupBy("pizza_type_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("order_date", "units"))).alias("_sold"),
+            F.min("order_date").alias("_first_sale"),
+        )
+        .where(F.col("_first_sale") < first)
     )
 
-    grid = training.select("pizza_type_id").distinct().select(
-        "pizza_type_id",
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("order_date"),
-    )
-    actual = per_day.where(F.col("order_date").between(F.lit(start), F.lit(end)))
-    forecast = (
-        grid.withColumn("_weekday", iso_weekday("order_date"))
-        .join(levels, "pizza_type_id", "left")
-        .join(F.broadcast(factors), "_weekday", "left")
-        .join(actual, ["pizza_type_id", "order_date"], "left")
+    def units_on(day) -> F.Column:
+        return F.coalesce(F.col("_sold")[day], F.lit(0).cast("bigint"))
+
+    def past_day(day) -> F.Column:
+        age = F.datediff(first, day)
+        return F.struct(
+            units_on(day).cast("double").alias("units"),
+            F.pow(F.lit(0.5), age / F.lit(7.0 * half_life_weeks)).alias("weight"),
+            iso_weekday(day).alias("weekday"),
+        )
+
+    history = F.array_sort(F.transform(F.sequence("_first_sale", F.date_sub(first, 1)), past_day))
+    days = per_type.withColumn("_history", history).withColumn("order_date", F.explode(F.sequence(first, last)))
+    weekday = iso_weekday("order_date")
+    forecast = weighted_median(
+        F.col("_history"),
+        lambda day: day["units"],
+        lambda day: day["weight"] * F.when(day["weekday"] == weekday, same_weekday_weight).otherwise(1.0),
     )
-    expected = F.greatest(F.coalesce(F.col("_level") * F.coalesce("_factor", F.lit(1.0)), F.lit(0.0)), F.lit(0.0))
-    return forecast.select(
+    return days.select(
         "pizza_type_id",
         "order_date",
-        poisson_median(expected).alias("forecast_units"),
-        F.coalesce("units", F.lit(0)).cast("bigint").alias("actual_units"),
+        forecast.alias("forecast_units"),
+        units_on(F.col("order_date")).alias("actual_units"),
     )
 
 
-def poisson_median(mean: F.Column) -> F.Column:
-    """The median of a Poisson count with the given mean, as DOUBLE (0 for means below ln 2)."""
-    approx = F.floor(mean + F.lit(1.0 / 3.0) - F.lit(0.02) / F.greatest(mean, F.lit(1e-9)))
-    return F.when(mean < F.lit(0.6931471805599453), F.lit(0.0)).otherwise(approx.cast("double"))
-
-
 def seasonal_naive_baseline(fact: DataFrame, forecast: DataFrame) -> DataFrame:
     """The same-weekday-last-week forecast for the rows of ``forecast``: each type's units seven
     days earlier in the fact (0 if none)."""

@@ -26,7 +26,7 @@ from ovenworks.model import DEFAULT_RULES, FACT_COLUMNS, CleaningRules
 from ovenworks.operators.generic import sql_over_view
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES, fact_from_raw
 from ovenworks.operators.profiling import preview_rows, profile_raw_order_lines, profile_sales_fact
-from ovenworks.sources.raw import RawTables
+from ovenworks.sources.raw import RawTables, read_raw_csv_tables
 from ovenworks.sources.stored_fact import read_stored_fact, write_partitioned_fact
 
 log = logging.getLogger(__name__)
@@ -55,6 +55,13 @@ def run_sales_etl(
     return EtlResult(stored, raw_profile, fact_profile, preview)
 
 
+def run_sales_etl_from_csv(
+    spark: SparkSession, input_dir: str, output_path: str, rules: CleaningRules = DEFAULT_RULES, **options: str
+) -> EtlResult:
+    """Runs the ETL job on a folder of the four CSV exports; ``options`` go to the CSV reader."""
+    return run_sales_etl(spark, read_raw_csv_tables(spark, input_dir, **options), output_path, rules)
+
+
 # ---------------------------------------------------------------------------------------------
 # Analysis
 

@@ -23,13 +23,14 @@ from ovenworks.operators import (
     profiling,
     reconciliation,
     reports,
+    settled,
     validation,
 )
 from ovenworks.plans import etl, tables
 from ovenworks.session import checkpoint_root, work_dir
 from ovenworks.sources import till_csv
 from ovenworks.sources.raw import read_raw_tables, read_table, read_till_csv_lines
-from ovenworks.sources.stored_fact import read_fact_month
+from ovenworks.sources.stored_fact import read_fact_month, write_by_month
 from ovenworks.streaming.pipelines import fact_with_arrival
 
 
@@ -542,6 +543,24 @@ def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return prices.price_history(lists)
 
 
+def settled_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores every sold line once, in its latest version, at the price in force when it was
+    ordered, with its till; returns the stored table."""
+    raw = read_raw_tables(spark, base_dir)
+    output = work_dir(spark, "settled_sales_fact")
+    rows = settled.settled_sales_fact(
+        raw.order_lines, raw.orders, read_table(spark, base_dir, "price_lists"), read_table(spark, base_dir, "till_lines")
+    )
+    write_by_month(rows, output)
+    return spark.read.schema(settled.SETTLED_FACT_SCHEMA).parquet(output)
+
+
+def price_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether products sold more or less in the four weeks after a price change than before,
+    compared with all sales."""
+    return settled.price_change_effect(settled_sales_fact(spark, base_dir), read_table(spark, base_dir, "price_lists"))
+
+
 def till_vs_delivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per order, the lines that the tills exported against those delivered to head office."""
     return reconciliation.till_vs_delivered_lines(

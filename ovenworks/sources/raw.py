@@ -77,8 +77,11 @@ def read_raw_csv_tables(spark: SparkSession, base_dir: str, **options: str) -> R
     """The four raw shop tables from ``<dir>/<table>.csv`` exports with a header line.
 
     The CSV exports carry only the business columns, so the declared schemas are used without
-    the landing time.
+    the landing time.  By default a quote inside a quoted field is doubled and a quoted field may
+    hold line breaks; Spark can't split such a file, so large exports should come as folders of
+    several files.  ``options`` (such as ``encoding`` or ``sep``) go to the reader.
     """
+    options = {"multiLine": "true", "escape": '"'} | options
 
     def business(name: str) -> T.StructType:
         return T.StructType([f for f in RAW_SCHEMAS[name].fields if f.name != "received_at"])

@@ -24,14 +24,13 @@ def with_partition_columns(fact: DataFrame) -> DataFrame:
     return fact.select(*FACT_COLUMNS, year.alias("year"), month.alias("month"))
 
 
-def write_partitioned_fact(fact: DataFrame, path: str) -> None:
-    """Replaces everything under ``path`` with the fact, partitioned by year and month.
+def write_by_month(rows: DataFrame, path: str) -> None:
+    """Replaces everything under ``path`` with the rows, partitioned by their year and month.
 
     The overwrite is static: months absent from the new data disappear too.
     """
     (
-        with_partition_columns(fact)
-        .hint("rebalance", *PARTITION_COLUMNS)
+        rows.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITION_COLUMNS)
@@ -39,6 +38,11 @@ def write_partitioned_fact(fact: DataFrame, path: str) -> None:
     )
 
 
+def write_partitioned_fact(fact: DataFrame, path: str) -> None:
+    """Replaces everything under ``path`` with the fact, partitioned by year and month."""
+    write_by_month(with_partition_columns(fact), path)
+
+
 def empty_stored_fact(spark: SparkSession) -> DataFrame:
     """An empty DataFrame with the stored fact schema."""
     return spark.createDataFrame([], STORED_FACT_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 from itertools import combinations
 
@@ -116,3 +117,14 @@ def test_forecast_beats_same_weekday_baseline(spark, data_dir):
     model_error = forecast.weighted_absolute_percentage_error(predicted, "forecast_units")
     baseline_error = forecast.weighted_absolute_percentage_error(baseline, "baseline_units")
     assert model_error <= baseline_error
+
+
+def test_forecast_is_the_weighted_median_of_all_earlier_days(spark):
+    # Made-up sales: two units a day for half a year, a catering order, and a type first sold too late.
+    start, day = dt.date(2015, 12, 18), dt.timedelta(days=1)
+    rows = [("a", start - n * day, 2) for n in range(1, 180)] + [("a", start - 3 * day, 500), ("a", start, 7)]
+    rows += [("b", start - 170 * day, 4), ("c", start, 1)]
+    fact = spark.createDataFrame(rows, "pizza_type_id string, order_date date, quantity int")
+    got = {(r.pizza_type_id, r.order_date): (r.forecast_units, r.actual_units) for r in forecast.daily_demand_forecast(fact).collect()}
+    assert len(got) == 28 and got["a", start] == (2.0, 7)
+    assert got["a", start + day] == (2.0, 0) and got["b", start] == (0.0, 0)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ovenworks.operators import baskets, fact, prices, reconciliation, reports
+from ovenworks.operators import baskets, fact, prices, reconciliation, reports, settled
 from ovenworks.plans import jobs
 from ovenworks.sources.raw import read_raw_tables
 from tests.compare import assert_same_rows
@@ -17,6 +17,13 @@ def test_price_history(spark, any_data_dir):
     assert_same_rows(jobs.price_history(spark, any_data_dir), any_data_dir, prices.PRICE_HISTORY_SQL)
 
 
+def test_settled_fact_and_price_effects(spark, any_data_dir):
+    stored = jobs.settled_sales_fact(spark, any_data_dir)
+    assert_same_rows(stored, any_data_dir, settled.SETTLED_SALES_FACT_SQL)
+    assert stored.count() == stored.select("order_details_id").distinct().count() > 0
+    assert_same_rows(jobs.price_change_effect(spark, any_data_dir), any_data_dir, settled.PRICE_CHANGE_EFFECT_SQL)
+
+
 def test_till_vs_delivered_lines(spark, any_data_dir):
     result = jobs.till_vs_delivered_lines(spark, any_data_dir)
     assert_same_rows(result, any_data_dir, reconciliation.TILL_VS_DELIVERED_LINES_SQL)
