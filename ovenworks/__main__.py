@@ -1,8 +1,9 @@
 """Command line for the shop's jobs.
 
-    python -m ovenworks etl --input RAW_DIR --output STORED_DIR [--format parquet|csv]
+    python -m ovenworks etl --input RAW_DIR --output STORED_DIR [--format parquet|csv] [--option NAME=TEXT ...]
     python -m ovenworks analysis --input STORED_DIR
     python -m ovenworks incremental --input RAW_DIR --root LOAD_DIR
+    python -m ovenworks stream NAME --landing DIR --catalog RAW_DIR --output DIR [--every "1 minute"]
     python -m ovenworks query NAME --input RAW_DIR [--limit 20]
     python -m ovenworks query NAME --stored STORED_DIR [--limit 20]
 
@@ -21,8 +22,9 @@ import sys
 from ovenworks.operators import reports
 from ovenworks.plans import etl, incremental, jobs
 from ovenworks.session import build_session
-from ovenworks.sources.raw import read_raw_csv_tables, read_raw_tables
+from ovenworks.sources.raw import read_raw_tables
 from ovenworks.sources.stored_fact import read_stored_fact
+from ovenworks.streaming.start import STREAMS, start_stream
 
 # Reports that take the sales fact, so they can run over a stored fact directly.
 FACT_REPORTS = {
@@ -47,11 +49,18 @@ def main(argv: list[str] | None = None) -> int:
     p_etl.add_argument("--input", required=True)
     p_etl.add_argument("--output", required=True)
     p_etl.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    p_etl.add_argument("--option", action="append", default=[], metavar="NAME=TEXT", help="CSV reader option, such as encoding=latin1")
     p_an = sub.add_parser("analysis", help="the four reports of a stored fact")
     p_an.add_argument("--input", required=True)
     p_inc = sub.add_parser("incremental", help="load newly landed raw rows into a stored fact")
     p_inc.add_argument("--input", required=True)
     p_inc.add_argument("--root", required=True)
+    p_str = sub.add_parser("stream", help="maintain a table as raw rows land")
+    p_str.add_argument("name", choices=STREAMS)
+    p_str.add_argument("--landing", required=True)
+    p_str.add_argument("--catalog", required=True)
+    p_str.add_argument("--output", required=True)
+    p_str.add_argument("--every", metavar="INTERVAL", help="run until stopped, looking for new rows this often")
     p_sql = sub.add_parser("sql", help="run SQL over a stored fact, which it sees as sales_fact, and show the result")
     p_sql.add_argument("sql")
     p_sql.add_argument("--stored", required=True)
@@ -66,8 +75,11 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"ovenworks-{args.command}")
     if args.command == "etl":
-        raw = read_raw_csv_tables(spark, args.input) if args.format == "csv" else read_raw_tables(spark, args.input)
-        result = etl.run_sales_etl(spark, raw, args.output)
+        if args.format == "csv":
+            options = dict(o.split("=", 1) for o in args.option)
+            result = etl.run_sales_etl_from_csv(spark, args.input, args.output, **options)
+        else:
+            result = etl.run_sales_etl(spark, read_raw_tables(spark, args.input), args.output)
         for title, rows in (("raw order lines", result.raw_profile), ("stored fact", result.fact_profile)):
             print(f"profile of the {title}:")
             for row in rows:
@@ -81,6 +93,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "incremental":
         stored = incremental.run_incremental_load(spark, read_raw_tables(spark, args.input), args.root)
         print("stored rows:", stored.count())
+    elif args.command == "stream":
+        trigger = {"processingTime": args.every} if args.every else None
+        start_stream(spark, args.name, args.landing, args.catalog, args.output, trigger).awaitTermination()
     elif args.command == "sql":
         values = dict(v.split("=", 1) for v in args.value)
         result = etl.query_stored_fact(spark, args.stored, args.sql, **values).cache()
