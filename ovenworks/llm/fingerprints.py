@@ -152,12 +152,14 @@ def near_duplicate_groups(
 def one_per_group(
     documents: DataFrame, shingle: int = 3, max_bits: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The documents with the smallest id of each near-duplicate group, with all their columns.
+    """One document of each near-duplicate group, with all its columns: that with the smallest id.
 
-    Of rows that share this id, one stays.  Documents without an id can't be told apart by it, so
-    they all stay.
+    Documents are told apart by id and text, so an id may stand for several texts.  Those without an
+    id give way to those with one.  Of rows repeated with the same id and text, one stays.
     """
-    groups = near_duplicate_groups(documents, shingle, max_bits, id_column, text_column)
-    chosen = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    kept = documents.join(chosen, id_column, "left_semi").dropDuplicates([id_column])
-    return kept.unionByName(documents.where(F.col(id_column).isNull()))
+    key = F.struct(F.col(id_column).isNull(), F.col(id_column), F.xxhash64(text_column)).alias("key")
+    groups = near_duplicate_groups(documents.select(key, text_column), shingle, max_bits, "key", text_column)
+    chosen = groups.where("key = component_id").select("key").distinct()
+    # Whole rows as one column, whose fields can't clash with the key.
+    rows = documents.select(key, F.struct("*").alias("row"))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -33,7 +33,8 @@ LABELERS = 3
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DIGITS_AND_DOTS = re.compile(r"[0-9][0-9.]*")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# A number is taken whole or not at all, so long runs of digits are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_PHONE = re.compile(r"\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
@@ -87,7 +88,8 @@ def sure_spans(text: str) -> list[Span]:
     for run in DIGITS_AND_DOTS.finditer(text):
         if run[0].count(".") >= 3:
             for m in IP.finditer(text, run.start(), run.end()):
-                if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+                parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+                if all(len(part) <= 3 and int(part) <= 255 for part in parts):
                     spans.append(Span("ip", *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := only_digits(m[0])) <= 19 and luhn(digits):

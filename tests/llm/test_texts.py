@@ -121,6 +121,13 @@ def test_one_document_of_each_group_stays(odd):
     assert sorted(i for i in ids if i is not None) == sorted(roots) and ids.count(None) == 1
 
 
+def test_groups_tell_texts_with_one_id_apart(spark):
+    first, second, third = ("alpha beta gamma delta " * 3, "one two three four " * 3, "red green blue grey " * 3)
+    rows = [(5, first, 0), (5, second, 1), (3, second.upper(), 2), (None, first, 3), (None, third, 4), (None, third, 4)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, key int")
+    assert sorted(r.key for r in fingerprints.one_per_group(documents).collect()) == [0, 2, 4]
+
+
 def test_personal_data(spark, odd, tables):
     columns = ("n_email", "n_ip", "n_card", "n_phone", "base_sha256")
     assert by_text(queries.personal_data_spans(spark, tables), odd, *columns) == expected(odd, reference.personal_row)
@@ -133,6 +140,11 @@ def test_sure_spans_on_any_text(text):
     assert tuple(counts[k] for k in personal_data.SURE_KINDS) == reference.personal_row(text)[:4]
 
 
+def test_addresses_beside_very_long_numbers():
+    long = "0" * 200_000
+    assert personal_data.sure_spans(f"{long}1.2.3.4 {long}.2 5.6.7.8.{long}") == [("ip", 0, 200_007), ("ip", 400_011, 400_018)]
+
+
 def test_reliabilities_are_found_without_labels():
     rng = np.random.default_rng(3)
     truth = rng.random(20_000) < 0.3
