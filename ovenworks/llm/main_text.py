@@ -67,20 +67,29 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, what it says, marked as main text
+        #: Tag, what it and the elements around it say, the closest purpose, and whether it is marked as main text.
+        self.open: list[tuple[str, frozenset[str], str, bool]] = []
         self.parts: list[str] = []
         self.linked = 0
         self.in_link = False
         self.silent = ""
 
+    def innermost(self) -> tuple[str, frozenset[str], str, bool]:
+        return self.open[-1] if self.open else ("none", frozenset(), "none", False)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip sections such as ``<![if !IE]>``; unknown ones end at the next ``>``, as in browsers."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            words, tags = text.count(" ") + 1, [t for t, _, _ in self.open]
-            features = {f for _, said, _ in self.open for f in said}
-            features.add(f"in {tags[-1] if tags else 'none'}")
-            purposes = [f for _, said, _ in self.open for f in said if f.startswith("named") or f[6:] in PURPOSE_TAGS]
-            features.add(f"closest {purposes[-1] if purposes else 'none'}")
+            words = text.count(" ") + 1
+            tag, said, purpose, main = self.innermost()
+            features = {*said, f"in {tag}", f"closest {purpose}"}
             features.add("words " + ("1-3" if words < 4 else "4-9" if words < 10 else "10+"))
             if self.linked * 2 > len(text):
                 features.add("mostly links")
@@ -88,7 +97,7 @@ class Blocks(HTMLParser):
                 features.add("ends a sentence")
             if "©" in text:
                 features.add("copyright")
-            self.blocks.append(Block(text, tuple(sorted(features)), any(m for _, _, m in self.open)))
+            self.blocks.append(Block(text, tuple(sorted(features)), main))
         self.parts, self.linked = [], 0
 
     def close_to(self, tags: Iterable[str], stops: Iterable[str] = ()) -> None:
@@ -121,8 +130,12 @@ class Blocks(HTMLParser):
             for name, value in attrs:
                 if name in ("class", "id", "role") and value:
                     groups = {NAME_GROUP.get(w.lower()) for w in NAME_PART.findall(value)}
-                    said += [f"named {g}" for g in groups if g]
-            self.open.append((tag, tuple(said), any(n == "data-main" for n, _ in attrs)))
+                    said += sorted(f"named {g}" for g in groups if g)
+            _, around, purpose, main = self.innermost()
+            purposes = [f for f in said if f.startswith("named") or f[6:] in PURPOSE_TAGS]
+            self.open.append(
+                (tag, around.union(said), purposes[-1] if purposes else purpose, main or any(n == "data-main" for n, _ in attrs))
+            )
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:

@@ -60,6 +60,14 @@ def test_model_labels_held_out_pages():
     assert sum(a == b for a, b in blocks) / len(blocks) > 0.97
 
 
+def test_odd_markup_is_no_obstacle():
+    def texts(html):
+        return [b.text for b in main_text.page_blocks(html)]
+
+    assert texts("<p>a</p><![if !IE]><p>b</p><![endif]><![odd[ x ]]><p>c</p><![ y ]]><p>d</p>") == ["a", "b", "c", "d"]
+    assert texts("<div>a" * 20_000) == ["a"] * 20_000
+
+
 def test_main_text(spark):
     html = """<html><head><title>T</title><style>p{}</style><script>var a = "</p><p>no</p>";</script></head><body>
       <nav><a href=/>Home</a></nav><article><h1>Bread &amp; salt</h1><p>Flour,&nbsp; water <b>and<br>salt</b>.
