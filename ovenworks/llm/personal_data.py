@@ -38,9 +38,9 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_PHONE = re.compile(r"\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
-NAMED_VALUE = re.compile(r"""\x20?[=:]\x20?["']?([A-Za-z0-9_/+.-]{8,200})""")
+NAMED_VALUE = re.compile(r"""\x20?[=:]\x20?["']?([A-Za-z0-9_/+.-]{8,})""")
 NAME_BEFORE = re.compile(r"[A-Za-z_-]{2,30}$")
-KEY_BODY = re.compile(r"[A-Za-z0-9_-]{8,200}")
+KEY_BODY = re.compile(r"[A-Za-z0-9_-]{8,}")
 
 #: How the access keys of public services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "glpat-")
@@ -113,9 +113,11 @@ def possible_spans(text: str, sure: list[Span]) -> list[Span]:
     for prefix in KEY_PREFIXES:
         at = text.find(prefix)
         while at >= 0:
-            if (body := KEY_BODY.match(text, at + len(prefix))) and not text[max(0, at - 1) : at].isalnum():
-                found.add(Span("secret", at, body.end()))
-            at = text.find(prefix, at + len(prefix))
+            end = at + len(prefix)
+            if not text[max(0, at - 1) : at].isalnum() and (body := KEY_BODY.match(text, end)):
+                end = body.end()
+                found.add(Span("secret", at, end))
+            at = text.find(prefix, end)
     found.update(
         Span("local_phone", *m.span())
         for m in LOCAL_PHONE.finditer(text)

@@ -145,6 +145,13 @@ def test_addresses_beside_very_long_numbers():
     assert personal_data.sure_spans(f"{long}1.2.3.4 {long}.2 5.6.7.8.{long}") == [("ip", 0, 200_007), ("ip", 400_011, 400_018)]
 
 
+def test_secrets_are_found_to_their_end():
+    # Made-up credentials.
+    for before, secret in (("token=", "eyJhbGci.0a" * 100), ("use ", "ghp_" + "x7Yz" * 250), ("use ", "ghp_a1b2c3d4-" * 20_000)):
+        text = f"{before}{secret} and more"
+        assert personal_data.possible_spans(text, []) == [("secret", len(before), len(before) + len(secret))]
+
+
 def test_reliabilities_are_found_without_labels():
     rng = np.random.default_rng(3)
     truth = rng.random(20_000) < 0.3
