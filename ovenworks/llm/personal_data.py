@@ -101,7 +101,7 @@ def sure_spans(text: str) -> list[Span]:
 
 
 def possible_spans(text: str, sure: list[Span]) -> list[Span]:
-    """Further spans that may be personal data, apart from those in ``sure``."""
+    """Further spans that may be personal data, apart from those wholly inside another span or one of ``sure``."""
     found = set()
     for mark in "=:":
         at = text.find(mark)
@@ -124,12 +124,14 @@ def possible_spans(text: str, sure: list[Span]) -> list[Span]:
         if not text[max(0, m.start() - 1) : m.start()].isdigit()
     )
     taken = sorted((s.start, s.end) for s in sure)
-    free, at = [], 0
+    free, at, reach = [], 0, 0
     for span in sorted(found, key=lambda s: (s.start, -s.end, s.kind)):
-        while at < len(taken) and taken[at][1] <= span.start:
+        while at < len(taken) and taken[at][0] <= span.start:
+            reach = max(reach, taken[at][1])
             at += 1
-        if (at == len(taken) or taken[at][0] >= span.end) and (not free or free[-1].end <= span.start):
+        if span.end > reach:
             free.append(span)
+            reach = span.end
     return free
 
 

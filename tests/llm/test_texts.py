@@ -152,6 +152,14 @@ def test_secrets_are_found_to_their_end():
         assert personal_data.possible_spans(text, []) == [("secret", len(before), len(before) + len(secret))]
 
 
+def test_secrets_around_card_numbers_are_redacted_whole(odd):
+    # Made-up credentials; the digits inside the first one pass as a card number.
+    text = "token=ab4539148803436467cdef01 card: 4539148803436467"
+    spans = personal_data.spans_of(text, personal_data.span_classifier(odd))
+    assert [s.kind for s in spans] == ["card", "card", "secret"]
+    assert personal_data.redacted(text, spans) == "token=[secret] card: [card]"
+
+
 def test_reliabilities_are_found_without_labels():
     rng = np.random.default_rng(3)
     truth = rng.random(20_000) < 0.3
