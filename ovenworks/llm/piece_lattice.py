@@ -5,8 +5,8 @@ path up to each position; backward sampling then draws one path, piece by piece,
 its weight.  The draws are a hash of the row's key, the word's place and the step, so a row gets
 the same segmentation on any cluster, in any batch, after any retry.
 
-Pieces reach from a space to the next one at most, so a text's lattice falls apart into words, and
-each distinct word of a batch is filtered once.  Characters without a piece become their UTF-8
+Pieces never go on after a word's end, so a text's lattice falls apart into words, each with all the
+spaces before it, and each distinct word of a batch is filtered once.  Characters without a piece become their UTF-8
 bytes.  Decoding joins the pieces' bytes, which gives back every text exactly.
 """
 
@@ -37,7 +37,7 @@ class Pieces(NamedTuple):
 
 
 def read_pieces(model_file: str) -> Pieces:
-    """Read a model with byte pieces.
+    """Read a model with byte pieces, and without pieces that go on after a word's end.
 
     A unigram model's scores are log probabilities.  The scores of a merge-based model are ranks;
     these become weights by Zipf's law, one over the rank.
@@ -51,7 +51,9 @@ def read_pieces(model_file: str) -> Pieces:
             byte_ids.append(i)
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             text = model.id_to_piece(i).replace(SPACE_MARK, " ")
-            if text and " " not in text[1:]:
+            if " " in text.lstrip(" "):
+                raise ValueError(f"{model_file} has pieces that go on after a word's end, such as {text!r}")
+            if text:
                 ids.append(i)
                 texts.append(text)
                 scores.append(model.get_score(i))
@@ -169,15 +171,14 @@ class Lattice:
         piece[bare, 0] = self.top + rest
         return weight, piece
 
-    def sample(self, words: str, word_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sample(self, words: str, sizes: np.ndarray, word_of: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Draw a segmentation for each place, which holds word ``word_of[i]`` and has its own key.
 
-        In ``words`` two spaces stand before each word: a head, where its paths start, and the space
-        that belongs to the word.  Returns all pieces in order, and how many each place has.
+        In ``words`` each word, of ``sizes[i]`` characters, begins with a head, where its paths start, and
+        the spaces that belong to it.  Returns all pieces in order, and how many each place has.
         """
         codes = np.frombuffer(words.encode("utf-32-le"), np.int32)
-        heads = np.flatnonzero(codes == 32)[::2]
-        sizes = np.diff(np.append(heads, len(codes)))
+        heads = np.cumsum(sizes) - sizes
         share, piece = self.arcs(codes, heads)
 
         # Forward: all words at once, one character further each time.  ``ratio`` holds the paths' weight
@@ -251,18 +252,27 @@ class Lattice:
         split = pc.split_pattern(texts, " ")
         sizes = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         distinct = split.flatten().dictionary_encode()
-        words = pc.binary_join(pa.ListArray.from_arrays([0, len(distinct.dictionary)], distinct.dictionary), "  ")[0]
-        filled = pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0
+        word_of, words = distinct.indices.to_numpy(zero_copy_only=False).astype(np.int64), distinct.dictionary
         row = np.repeat(np.arange(len(sizes)), sizes)
-        keep = filled[row]
+        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+        # Empty words are spaces that belong to the next word, or to the text's end.
+        ends = np.flatnonzero((word_of != pc.index(words, "").as_py()) | (place == sizes[row] - 1))
+        spaces = np.diff(ends, prepend=-1)
+        keep = (pc.binary_length(texts).to_numpy(zero_copy_only=False) > 0)[row[ends]]
         if not keep.any():
             return np.zeros(0, np.int32), np.zeros(len(sizes), np.int64)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ends, spaces = ends[keep], spaces[keep]
+        row, place = row[ends], place[ends]
+        distinct = pa.array(spaces * len(words) + word_of[ends]).dictionary_encode()
+        before, word = np.divmod(distinct.dictionary.to_numpy(), len(words))
+        spaced = pc.binary_join_element_wise(pc.binary_repeat(" ", before + 1), words.take(pa.array(word)), "")
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), "")[0].as_py()
         with np.errstate(over="ignore"):
             own = mixed(np.array(keys, np.uint64)[row] + place.astype(np.uint64) * GOLDEN)
-        word_of = distinct.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ids, counts = self.sample("  " + words.as_py(), word_of[keep], own[keep])
-        return ids, np.bincount(row[keep], weights=counts, minlength=len(sizes)).astype(np.int64)
+        lengths = pc.utf8_length(spaced).to_numpy().astype(np.int64)
+        ids, counts = self.sample(joined, lengths, distinct.indices.to_numpy().astype(np.int64), own)
+        return ids, np.bincount(row, weights=counts, minlength=len(sizes)).astype(np.int64)
 
 
 def encode_documents(

@@ -268,6 +268,28 @@ def test_segmentations_follow_their_weights():
     assert all(abs(seen[p] / n - math.exp(w) / whole) < 0.01 for p, w in paths.items())
 
 
+def test_runs_of_spaces_are_sampled_as_pieces():
+    texts = [" ", "  a", "a  ", "a   a", ""]
+    pieces = piece_lattice.Pieces([10, 11, 12, 13], [" ", "a", " a", "  "], [-1.0, -1.5, -2.0, -1.2], list(range(100, 356)))
+    lattice = piece_lattice.Lattice(pieces)
+    for text in texts:
+        ways = {"": {()}}
+        for end in range(1, len(text) + 2):
+            whole = f" {text}"[:end]
+            ways[whole] = {(*way, i) for i, t in zip(pieces.ids, pieces.texts) if whole.endswith(t) for way in ways[whole[: -len(t)]]}
+        ids, counts = lattice.encode(pa.array([text] * 5000), list(range(5000)))
+        seen = {tuple(part.tolist()) for part in np.split(ids, np.cumsum(counts)[:-1])}
+        assert seen == (ways[f" {text}"] if text else {()})
+
+
+def test_indents_become_few_pieces():
+    lattice = piece_lattice.Lattice(piece_lattice.read_pieces(queries.model_file()))
+    text = "if a:" + " " * 16 + "b" + " " * 5
+    ids, counts = lattice.encode(pa.array([text]), [1])
+    assert lattice.decode(ids.tolist()) == text.encode()
+    assert {b" " * 5}.issubset(lattice.bytes_of[i] for i in ids) and counts[0] <= 9
+
+
 def test_empty_tables(spark, none):
     pieces = piece_lattice.read_pieces(queries.model_file())
     classifier = personal_data.span_classifier(none)
@@ -291,3 +313,11 @@ def test_model_without_byte_pieces_is_refused(monkeypatch):
     monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "is_byte", lambda self, i: False)
     with pytest.raises(ValueError):
         piece_lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def test_model_with_pieces_across_words_is_refused(monkeypatch):
+    import sentencepiece
+
+    monkeypatch.setattr(sentencepiece.SentencePieceProcessor, "id_to_piece", lambda self, i: "▁of▁the")
+    with pytest.raises(ValueError):
+        piece_lattice.read_pieces(queries.model_file())
