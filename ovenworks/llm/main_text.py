@@ -26,7 +26,8 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol optgroup option p pre search section "
     "select summary table tbody td textarea tfoot th thead title tr ul".split()
 )
-SILENT_TAGS = frozenset("script style template noscript svg math iframe object canvas audio video".split())
+#: Annotations repeat a formula in another notation.
+SILENT_TAGS = frozenset("script style template noscript svg annotation annotation-xml iframe object canvas audio video".split())
 #: Tags that a tag of the same set ends if their own end is left out, and the containers that keep them apart.
 ITEM_TAGS = {
     **dict.fromkeys(("li",), (frozenset(["li"]), frozenset(["ul", "ol", "menu", "dir"]))),

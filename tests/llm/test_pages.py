@@ -80,6 +80,14 @@ def test_main_text(spark):
     assert {r.text for r in got if r.page_id in (2, 3, 4)} == {""} and len(got) == len(rows)
 
 
+def test_formulas_stay_in_their_sentence(spark):
+    formula = """<math><semantics><mrow><mi>m</mi><mo>=</mo><mn>2</mn><mi>f</mi></mrow><annotation-xml encoding="MathML-Content">
+      <apply><eq/><ci>m</ci></apply></annotation-xml><annotation encoding="application/x-tex">m = 2f</annotation></semantics></math>"""
+    html = f"<nav><a href=/>Home</a></nav><article><h1>Dough</h1><p>The mass {formula} holds for every flour we tried.</p></article>"
+    got = main_text.extract_main_text(spark.createDataFrame([(1, html)], "page_id bigint, html string")).first()
+    assert got.text == "Dough\nThe mass m=2f holds for every flour we tried."
+
+
 def archive(pages, folder, **options):
     manifest = warc_archive.write_archive(pages, folder, **options)
     return manifest, warc_archive.read_archive(manifest, folder)
