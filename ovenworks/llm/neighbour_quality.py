@@ -1,7 +1,8 @@
 """Score the quality of texts by their most similar labelled texts.
 
 A text's terms are pairs of neighbouring characters, with capitals, digits and foreign bytes taken
-as one kind each, and how many words repeat the one before.  Counts are weighted by inverse document
+as one kind each, foreign letters with what follows them, hashed to a fixed number of terms, and how
+many words repeat the one before.  Counts are weighted by inverse document
 frequency, and a truncated singular value decomposition of the labelled texts gives the latent
 space.  Every document is projected there, its cosines with all labelled vectors are computed
 exactly, block by block, and the nearest ones vote with their similarity as weight.
@@ -34,13 +35,27 @@ KIND = _kinds()
 KINDS = int(KIND.max()) + 1
 #: From these shares on, words that repeat the one before count as a term each, as if it occurred 1000 times.
 REPEATS = (0.05, 0.1, 0.2, 0.4)
-TERMS = KINDS * KINDS + len(REPEATS)
+#: Terms for foreign letters, a power of two.
+LETTERS = 1024
+TERMS = KINDS * KINDS + LETTERS + len(REPEATS)
+
+
+def letter_terms(data: np.ndarray) -> np.ndarray:
+    """A term for each character beyond ASCII, by the four bytes from its start on: two letters of
+    most alphabets, or one ideograph and the start of the next."""
+    at = np.flatnonzero(data >= 0xC0)
+    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.uint32)
+    four = padded[at] << 24 | padded[at + 1] << 16 | padded[at + 2] << 8 | padded[at + 3]
+    return (four * np.uint32(0x9E3779B1) >> np.uint32(33 - LETTERS.bit_length())).astype(np.int64)
 
 
 def term_counts(text: bytes) -> np.ndarray:
     """How often each term occurs, for a text of any length."""
-    kind = KIND[np.frombuffer(text, np.uint8)]
+    data = np.frombuffer(text, np.uint8)
+    kind = KIND[data]
     counts = np.bincount(kind[:-1] * KINDS + kind[1:], minlength=TERMS) if len(kind) > 1 else np.zeros(TERMS, np.int64)
+    if not text.isascii():
+        counts[KINDS * KINDS : -len(REPEATS)] = np.bincount(letter_terms(data), minlength=LETTERS)
     words = text.split()
     again = sum(map(eq, words, islice(words, 1, None)))
     counts[-len(REPEATS) :] = [1000 * (again >= max(3, share * len(words))) for share in REPEATS]

@@ -238,6 +238,17 @@ def test_quality_scores_rank_held_out_texts(spark):
     assert 0 < scores[900] == scores[901] < 1 and len(scores) == len(rows)
 
 
+@pytest.mark.parametrize("good, bad", [("хлеб соль вода мука печь", "приз спам клик банк шанс"), ("面包 食盐 清水 面粉 烤炉", "奖金 广告 点击 银行 机会")])
+def test_quality_scores_read_other_scripts(good, bad):
+    rng = np.random.default_rng(4)
+    # No word follows itself, as repeats would count more than letters.
+    texts = [" ".join([*rng.permutation(words.split())] * 4) for words in (good, bad) for _ in range(40)]
+    counts, labels = np.stack([neighbour_quality.term_counts(t.encode()) for t in texts]), np.repeat([1, 0], 40)
+    terms = np.flatnonzero(counts.any(axis=0))
+    scores = neighbour_quality.fit_model(counts[::2][:, terms], labels[::2], terms).score(counts[1::2])
+    assert scores[:20].min() > 0.8 and scores[20:].max() < 0.2
+
+
 def test_quality_scores_without_labels(spark, odd):
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id bigint, quality int")
     model = neighbour_quality.train_quality_model(odd, labels)
