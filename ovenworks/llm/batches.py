@@ -33,6 +33,12 @@ def text_rows(column: pa.Array) -> list[str]:
     return pc.fill_null(column, "").to_pylist()
 
 
+def stretches(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end, one stretch after another."""
+    size = end - start
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 def result_schema(source: T.StructType, key: str, fields: str) -> T.StructType:
     """The key column as it is in ``source``, then the columns of a DDL string."""
     return T.StructType([T.StructField(key, source[key].dataType), *T.StructType.fromDDL(fields).fields])

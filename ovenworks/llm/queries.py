@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenworks.llm import (
     fingerprints,
+    lexical_search,
     licenses,
     line_rules,
     main_text,
@@ -20,8 +21,10 @@ from ovenworks.llm import (
     personal_data,
     piece_lattice,
     tiling,
+    toxicity,
     url_rules,
     warc_archive,
+    word_runs,
 )
 from ovenworks.session import work_dir
 
@@ -73,10 +76,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(table(spark, folder, "pages"), spark.sql(f"SELECT * FROM {URL_RULES}"))
 
 
+def is_held_out() -> Column:
+    """A fifth of the document ids, which training leaves out, to test on."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for each document.  A fifth of the ids is held out from training, to test on."""
     documents = table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = is_held_out()
     model = neighbour_quality.train_quality_model(documents, table(spark, folder, "labels").where(~held_out))
     return neighbour_quality.score_documents(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
@@ -129,3 +137,36 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.expr(f"sha2({listed.format(f'filter(spans, s -> s.kind IN ({sure}))')}, 256)").alias("base_sha256"),
         F.expr(listed.format("spans")).alias("spans"),
     )
+
+
+def repeated_passages(documents: DataFrame) -> DataFrame:
+    """For each document how many periodic runs of words it holds, the longest one (the first of several),
+    and digests of all runs and of the text without repetitions."""
+    found = word_runs.find_runs(documents).withColumn(
+        "longest", F.expr("array_max(transform(runs, r -> struct(r.length AS length, -r.start AS back, -r.period AS period)))")
+    )
+    listed = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    return found.select(
+        "doc_id",
+        F.expr("cast(size(runs) AS bigint)").alias("n_runs"),
+        F.expr("-longest.back").alias("start"),
+        F.expr("longest.length").alias("length"),
+        F.expr("-longest.period").alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.expr(f"sha2({listed}, 256)").alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document.  A fifth of the ids is held out from training, to test on."""
+    documents = table(spark, folder, "documents")
+    model = toxicity.train_toxicity_model(documents, table(spark, folder, "labels").where(~is_held_out()))
+    return toxicity.score_documents(documents, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def lexical_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their words."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
