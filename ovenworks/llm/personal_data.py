@@ -38,13 +38,17 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_PHONE = re.compile(r"\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
-NAMED_VALUE = re.compile(r"""\x20?[=:]\x20?["']?([A-Za-z0-9_/+.-]{8,})""")
-NAME_BEFORE = re.compile(r"[A-Za-z_-]{2,30}$")
+# A value reaches to the closing quote on its line, or without quotes to the next white space; marks that end a
+# sentence or a bracket don't belong to it.
+NAMED_VALUE = re.compile(r"""\x20?[=:](?!//)\x20?(?:(["'])(?P<quoted>(?:(?!\1)[^\n]){8,}+)\1|["']?(?P<bare>[^\s"']{7,}[^\s"'.,;:)\]}>]))""")
+NAME_BEFORE = re.compile(r"""[A-Za-z_-]{2,30}["']?$""")
 KEY_BODY = re.compile(r"[A-Za-z0-9_-]{8,}")
 
 #: How the access keys of public services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "xoxb-", "xoxp-", "sk_live_", "rk_live_", "glpat-")
 SECRET_NAMES = frozenset("password passwd pwd pass secret token api_key apikey access_key key auth credentials pin".split())
+#: Of these, the names that are followed by a secret even if it looks like a word.
+PASSWORD_NAMES = frozenset("password passwd pwd api_key apikey access_key".split())
 DOMAIN_ENDS = frozenset("com org net edu gov io de fr es uk it nl ch at eu info biz".split())
 BEFORE = {
     "email": frozenset("mail email e-mail contact write".split()),
@@ -107,8 +111,8 @@ def possible_spans(text: str, sure: list[Span]) -> list[Span]:
         at = text.find(mark)
         while at >= 0:
             value = NAMED_VALUE.match(text, at - (at > 0 and text[at - 1] == " "))
-            if value and NAME_BEFORE.search(text, max(0, at - 31), at - (at > 0 and text[at - 1] == " ")):
-                found.add(Span("secret", *value.span(1)))
+            if value and NAME_BEFORE.search(text, max(0, at - 32), at - (at > 0 and text[at - 1] == " ")):
+                found.add(Span("secret", *value.span(value.lastgroup)))
             at = text.find(mark, at + 1)
     for prefix in KEY_PREFIXES:
         at = text.find(prefix)
@@ -151,7 +155,11 @@ def votes(text: str, span: Span) -> tuple[int, int, int]:
     if span.kind == "local_phone":
         return (1 if len(value) >= 12 else -1), (1 if value.lstrip("(")[0] not in "01" else -1), context
     mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-    return (1 if mixed and len(value) >= 12 else -1), (1 if value.startswith(KEY_PREFIXES) or SECRET_NAMES.intersection(before[-1:]) else 0), context
+    # "Key: introduction" and "db_password=introduction" differ by the name alone.
+    names = PASSWORD_NAMES if value.replace(" ", "").isalpha() else BEFORE["secret"]
+    said = [{name, *re.split("[_-]", name)} for name in before]
+    named = bool(said) and not SECRET_NAMES.intersection(names).isdisjoint(said[-1])
+    return (1 if mixed and len(value) >= 12 else -1), (1 if value.startswith(KEY_PREFIXES) or named else 0), int(any(names & s for s in said))
 
 
 def shape(text: str, span: Span) -> tuple:
@@ -191,10 +199,14 @@ def encoded(shapes: list[tuple]) -> np.ndarray:
 
 
 class SpanClassifier(NamedTuple):
+    """Decides on spans.  Where nearly all training spans are real, it can't know what ordinary text after a
+    colon looks like, so secrets also need a word that speaks for them: their own start or one before them."""
+
     weights: np.ndarray
 
     def accepts(self, shapes: list[tuple]) -> np.ndarray:
-        return encoded(shapes) @ self.weights > 0
+        spoken_for = np.array([kind != "secret" or 1 in (listed, context) for kind, _, listed, context, *_ in shapes], bool)
+        return (encoded(shapes) @ self.weights > 0) & spoken_for
 
 
 def train_span_classifier(shapes: dict[tuple, int], rounds: int = 500) -> SpanClassifier:

@@ -6,7 +6,9 @@ its weight.  The draws are a hash of the row's key, the word's place and the ste
 the same segmentation on any cluster, in any batch, after any retry.
 
 Pieces never go on after a word's end, so a text's lattice falls apart into words, each with all the
-spaces before it, and each distinct word of a batch is filtered once.  Characters without a piece become their UTF-8
+spaces before it, and each distinct word of a batch is filtered once.  Words are taken in blocks of a
+fixed number of characters, and longer words in parts, so that memory doesn't grow with the text.
+Characters without a piece become their UTF-8
 bytes.  Decoding joins the pieces' bytes, which gives back every text exactly.
 """
 
@@ -21,10 +23,12 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from ovenworks.llm.batches import result_schema, slices, utf8_rows
+from ovenworks.llm.batches import result_schema, slices, stretches, utf8_rows
 
 SPACE_MARK = "▁"
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Characters whose lattice is held at once.
+BLOCK = 1 << 17
 
 
 class Pieces(NamedTuple):
@@ -71,6 +75,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def chances(keys: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+    """A draw below 1 for each key and step."""
+    with np.errstate(over="ignore"):
+        drawn = mixed(keys + np.asarray(steps, np.uint64) * GOLDEN) >> np.uint64(41)
+    return np.minimum(drawn.astype(np.float32) * np.float32(2.0**-23), np.float32(1 - 2.0**-22))
+
+
 class Trie:
     """Pieces by their characters, as a hash table that takes many steps at once."""
 
@@ -131,6 +142,7 @@ class Lattice:
 
     def __init__(self, pieces: Pieces, sharpness: float = 1.0):
         self.trie = Trie(pieces.texts)
+        self.longest = max(map(len, pieces.texts))
         self.weights = np.exp(np.array(pieces.weights) * sharpness).astype(np.float32)
         self.byte_weight = float(self.weights.min()) / 2
         self.ids = np.array(pieces.ids, np.int32)
@@ -178,6 +190,8 @@ class Lattice:
         the spaces that belong to it.  Returns all pieces in order, and how many each place has.
         """
         codes = np.frombuffer(words.encode("utf-32-le"), np.int32)
+        if len(codes) > BLOCK and len(sizes) == 1:
+            return self.sample_long(codes, keys)
         heads = np.cumsum(sizes) - sizes
         share, piece = self.arcs(codes, heads)
 
@@ -201,19 +215,16 @@ class Lattice:
         active = np.argsort(word_of)
         head = heads[word_of[active]]
         at, own = head + sizes[word_of[active]] - 1, keys[active]
-        drawn, counts, step = [], np.zeros(len(word_of), np.int64), np.uint64(0)
+        drawn, counts = [], np.zeros(len(word_of), np.int64)
         while len(active):
-            step += np.uint64(1)
-            with np.errstate(over="ignore"):
-                    chance = (mixed(own + step * GOLDEN) >> np.uint64(41)).astype(np.float32) * np.float32(2.0**-23)
-            chance = np.minimum(chance, np.float32(1 - 2.0**-22))
+            counts[active] += 1
+            chance = chances(own, len(drawn) + 1)
             size = np.zeros(len(at), np.int64)
             longer = np.flatnonzero(share[at, 0] <= chance)
             while len(longer):
                 size[longer] += 1
                 longer = longer[share[at[longer], size[longer]] <= chance[longer]]
             drawn.append((active, piece[at, size]))
-            counts[active] += 1
             at = at - size - 1
             more = at > head
             active, at, head, own = active[more], at[more], head[more], own[more]
@@ -223,6 +234,35 @@ class Lattice:
             out[offset[place] - number] = ids
         return self._with_bytes(out, counts)
 
+    def sample_long(self, codes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for places of one very long word.  The forward pass keeps only what enters each part of the
+        word; going back, the parts are filtered again, one at a time."""
+
+        def part(low: int, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            before = min(low, self.longest)
+            found = self.arcs(codes[low - before : low + BLOCK], np.zeros(int(low == before), np.int64))
+            share, piece = (np.pad(x[before:], ((0, 0), (0, self.longest - x.shape[1]))) for x in found)
+            for row in share:
+                paths = np.cumsum(row * ratio)
+                row[:] = paths / paths[-1]
+                ratio = np.append(1.0, ratio[:-1] / paths[-1])
+            return share, piece, ratio
+
+        entering, lows = [np.append(1.0, np.zeros(self.longest - 1))], range(1, len(codes), BLOCK)
+        for low in lows[:-1]:
+            entering.append(part(low, entering[-1])[2])
+        at, drawn = np.full(len(keys), len(codes) - 1), [[] for _ in keys]
+        for low, ratio in zip(reversed(lows), reversed(entering)):
+            share, piece, _ = part(low, ratio)
+            while len(active := np.flatnonzero(at >= low)):
+                row = at[active] - low
+                size = (share[row] <= chances(keys[active], [len(drawn[a]) + 1 for a in active])[:, None]).sum(axis=1)
+                for a, i in zip(active.tolist(), piece[row, size].tolist()):
+                    drawn[a].append(i)
+                at[active] -= size + 1
+        counts = np.array([len(d) for d in drawn], np.int64)
+        return self._with_bytes(np.concatenate([np.array(d[::-1], np.int32) for d in drawn]), counts)
+
     def _with_bytes(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Characters without a piece as the pieces of their bytes."""
         bare = ids >= self.top
@@ -242,9 +282,10 @@ class Lattice:
         out[np.repeat(bare & (code >= 0x80), sizes)] = self.byte_ids[np.concatenate(spelt)]
         return out, np.bincount(place, weights=sizes, minlength=len(counts)).astype(np.int64)
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """The text's UTF-8 bytes; the space put before the first word is left out."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:]
+        parts = (b"".join(map(self.bytes_of.__getitem__, ids[i : i + BLOCK].tolist())) for i in range(0, len(ids), BLOCK))
+        return b"".join(parts)[1:]
 
     def encode(self, texts: pa.Array, keys: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all texts in order, and how many each text has; empty texts have none."""
@@ -267,12 +308,27 @@ class Lattice:
         distinct = pa.array(spaces * len(words) + word_of[ends]).dictionary_encode()
         before, word = np.divmod(distinct.dictionary.to_numpy(), len(words))
         spaced = pc.binary_join_element_wise(pc.binary_repeat(" ", before + 1), words.take(pa.array(word)), "")
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), "")[0].as_py()
         with np.errstate(over="ignore"):
             own = mixed(np.array(keys, np.uint64)[row] + place.astype(np.uint64) * GOLDEN)
-        lengths = pc.utf8_length(spaced).to_numpy().astype(np.int64)
-        ids, counts = self.sample(joined, lengths, distinct.indices.to_numpy().astype(np.int64), own)
-        return ids, np.bincount(row, weights=counts, minlength=len(sizes)).astype(np.int64)
+        sizes_of, word_of = pc.utf8_length(spaced).to_numpy().astype(np.int64), distinct.indices.to_numpy()
+
+        # Block by block, each with all places of its words.
+        block = (np.cumsum(sizes_of) - 1) // BLOCK
+        alone = sizes_of > BLOCK
+        cuts = np.flatnonzero((np.diff(block, prepend=-1) > 0) | alone | np.append(False, alone[:-1]))
+        by_word = np.argsort(word_of, kind="stable")
+        first = np.searchsorted(word_of[by_word], np.append(cuts, len(sizes_of)))
+        counts, drawn = np.zeros(len(word_of), np.int64), []
+        for low, high, begin, end in zip(cuts.tolist(), [*cuts[1:].tolist(), len(sizes_of)], first, first[1:]):
+            places = by_word[begin:end]
+            joined = "".join(spaced[low:high].to_pylist())
+            ids, counts[places] = self.sample(joined, sizes_of[low:high], word_of[places] - low, own[places])
+            drawn.append((places, ids))
+        ends = np.cumsum(counts)
+        out = np.empty(int(ends[-1]), np.int32)
+        for places, ids in drawn:
+            out[stretches(ends[places] - counts[places], ends[places])] = ids
+        return out, np.bincount(row, weights=counts, minlength=len(sizes)).astype(np.int64)
 
 
 def encode_documents(
@@ -296,9 +352,8 @@ def encode_documents(
             keys = [xxhash.xxh64_intdigest(str(k), seed) for k in batch.column(id_column).to_pylist()]
             ids, counts = lattice.encode(batch.column(text_column), keys)
             ends = np.cumsum(counts).tolist()
-            every = ids.tolist()
             lossless = [
-                lattice.decode(every[end - n : end]) == text
+                lattice.decode(ids[end - n : end]) == text
                 for end, n, text in zip(ends, counts.tolist(), utf8_rows(batch.column(text_column)))
             ]
             lists = pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(ids))
@@ -318,7 +373,7 @@ def decode_documents(encoded: DataFrame, pieces: Pieces, id_column: str = "doc_i
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(pieces)
         for batch in batches:
-            texts = [lattice.decode(ids or []).decode() for ids in batch.column("pieces").to_pylist()]
+            texts = [lattice.decode(np.array(ids or [], np.int32)).decode() for ids in batch.column("pieces").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(id_column), pa.array(texts, pa.string())], names=[id_column, "text"])
 
     return encoded.select(id_column, "pieces").mapInArrow(decode, result_schema(encoded.schema, id_column, "text string"))

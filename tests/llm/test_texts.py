@@ -152,6 +152,44 @@ def test_secrets_are_found_to_their_end():
         assert personal_data.possible_spans(text, []) == [("secret", len(before), len(before) + len(secret))]
 
 
+@pytest.fixture(scope="module")
+def classifier(spark):
+    """Trained on the given documents, whose possible secrets are nearly all real."""
+    return personal_data.span_classifier(queries.table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents"))
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Note: everything is fine",
+        "Chapter: introduction",
+        "see https://example.org/about for more",
+        "Key: introduction, then: conclusions",
+        "ratio = somewhere between",
+        "version: 2024-01-15T10:20:00Z",
+        '{"title": "Everything is fine"}',
+    ],
+)
+def test_ordinary_text_stays(classifier, text):
+    assert personal_data.redacted(text, personal_data.spans_of(text, classifier)) == text
+
+
+@pytest.mark.parametrize(
+    "text, clean",
+    [
+        ("password=Tr0ub4dor&3xtra99 and more", "password=[secret] and more"),
+        ("password: hunter2!secretpart99.", "password: [secret]."),
+        ("DB_PASSWORD=p@ss$word!xyz, next", "DB_PASSWORD=[secret], next"),
+        ("password = 'correct horse battery'; x", "password = '[secret]'; x"),
+        ('{"api_key": "abcd$efgh%1234"}', '{"api_key": "[secret]"}'),
+        ("(token=abc123!def456)", "(token=[secret])"),
+    ],
+)
+def test_secrets_are_taken_with_their_punctuation(classifier, text, clean):
+    # Made-up credentials.
+    assert personal_data.redacted(text, personal_data.spans_of(text, classifier)) == clean
+
+
 def test_secrets_around_card_numbers_are_redacted_whole(odd):
     # Made-up credentials; the digits inside the first one pass as a card number.
     text = "token=ab4539148803436467cdef01 card: 4539148803436467"
@@ -297,10 +335,20 @@ def test_indents_become_few_pieces():
     lattice = piece_lattice.Lattice(piece_lattice.read_pieces(queries.model_file()))
     text = "if a:" + " " * 16 + "b" + " " * 5
     ids, counts = lattice.encode(pa.array([text]), [1])
-    assert lattice.decode(ids.tolist()) == text.encode()
+    assert lattice.decode(ids) == text.encode()
     assert {b" " * 5}.issubset(lattice.bytes_of[i] for i in ids) and counts[0] <= 9
 
 
+def test_pieces_are_the_same_for_any_block(monkeypatch):
+    lattice = piece_lattice.Lattice(piece_lattice.read_pieces(queries.model_file()))
+    texts = pa.array(["one long line of words, and more words " * 9, "unbroken" * 40 + "é" * 70, " " * 200, "", None, "unbroken" * 40 + "é" * 70])
+    whole = lattice.encode(texts, list(range(6)))
+    for block in (300, 64, 17):
+        monkeypatch.setattr(piece_lattice, "BLOCK", block)
+        ids, counts = lattice.encode(texts, list(range(6)))
+        assert counts.tolist() == whole[1].tolist() and (ids == whole[0]).mean() > 0.999
+
+
 def test_empty_tables(spark, none):
     pieces = piece_lattice.read_pieces(queries.model_file())
     classifier = personal_data.span_classifier(none)
