@@ -241,7 +241,7 @@ class Lattice:
         def part(low: int, ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             before = min(low, self.longest)
             found = self.arcs(codes[low - before : low + BLOCK], np.zeros(int(low == before), np.int64))
-            share, piece = (np.pad(x[before:], ((0, 0), (0, self.longest - x.shape[1]))) for x in found)
+            share, piece = (np.pad(x[before:], ((0, 0), (0, self.longest)))[:, : self.longest] for x in found)
             for row in share:
                 paths = np.cumsum(row * ratio)
                 row[:] = paths / paths[-1]
