@@ -16,10 +16,12 @@ from ovenworks.model import (
 )
 from ovenworks.sources.raw import read_table
 from ovenworks.streaming import pipelines as sp
+from ovenworks.streaming.bounded import append_bounded_fact
 
 #: What each stream maintains.
 STREAMS = {
     "sales-fact": "the sales fact, partitioned by year and month",
+    "bounded-sales-fact": "the same with state for the last seven days only, and a mark on later matches",
     "unit-totals": "units sold per product display name",
     "first-versions": "the first received version of each order line",
     "late-lines": "order lines that land more than a day after their order",
@@ -51,6 +53,8 @@ def start_stream(
     catalog = [read_table(spark, catalog_dir, table_name) for table_name in (PRODUCT_TYPES, PRODUCTS)]
     if name == "hourly-revenue":
         return sp.hourly_revenue_batches(sp.fact_with_arrival(lines, orders, *catalog), output, trigger=trigger)
+    if name == "bounded-sales-fact":
+        return append_bounded_fact(lines, orders, *catalog, output, trigger=trigger)
     fact = sp.sales_fact_stream(lines, orders, *catalog)
     if name == "unit-totals":
         return sp.write_unit_totals(fact, table, checkpoint, trigger=trigger)
