@@ -169,7 +169,7 @@ def price_change_effect(
 # Reference SQL (DuckDB dialect), used by the tests.
 
 # The latest versions take the place of the raw tables, so the usual cleaning applies to them.
-_LATEST_VERSIONS_SQL_CTES = """
+LATEST_VERSIONS_SQL_CTES = """
 order_details AS (
   SELECT * FROM main.order_details QUALIFY row_number() OVER (PARTITION BY order_details_id ORDER BY received_at DESC,
     order_id DESC NULLS LAST, pizza_id DESC NULLS LAST, quantity DESC NULLS LAST) = 1
@@ -179,7 +179,7 @@ pizza_orders AS (
     date DESC NULLS LAST, time DESC NULLS LAST) = 1
 ),"""
 _CREDIBLE_RUNS_SQL = "SELECT * FROM (" + PRICE_HISTORY_SQL + ") WHERE NOT likely_error AND price <= 100"
-_SETTLED_SQL_CTES = _LATEST_VERSIONS_SQL_CTES + CLEAN_TABLES_SQL_CTES + ",\ncredible AS (" + _CREDIBLE_RUNS_SQL + """
+_SETTLED_SQL_CTES = LATEST_VERSIONS_SQL_CTES + CLEAN_TABLES_SQL_CTES + ",\ncredible AS (" + _CREDIBLE_RUNS_SQL + """
 ),
 priced AS (
   SELECT l.*, o.order_timestamp,

@@ -15,15 +15,20 @@ from ovenworks.model import ORDER_HEADER_COLUMNS, ORDER_HEADERS, ORDER_LINE_COLU
 from ovenworks.operators import (
     baskets,
     cleaning,
+    demand,
     fact,
     feed,
     forecast,
     graph,
+    order_sequences,
+    order_summaries,
     prices,
     profiling,
     reconciliation,
     reports,
+    rush,
     settled,
+    suggestions,
     validation,
 )
 from ovenworks.plans import etl, tables
@@ -359,6 +364,12 @@ def unknown_product_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.unknown_product_ids(raw.order_lines, cleaning.clean_products(raw.products))
 
 
+def unknown_product_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From the raw tables under ``base_dir``: which catalogue product was probably meant by each unknown
+    product id."""
+    return suggestions.product_suggestions(unknown_product_ids(spark, base_dir), read_raw_tables(spark, base_dir).products)
+
+
 def orders_without_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """From the raw tables under ``base_dir``: clean orders whose id is on no clean order line."""
     raw = read_raw_tables(spark, base_dir)
@@ -576,3 +587,31 @@ def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
     return reconciliation.month_close_restatement(
         fact_with_arrival(first_lines, first_orders, raw.product_types, raw.products)
     )
+
+
+def till_rush_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The periods in which each till took one order after another."""
+    return rush.rush_periods(read_table(spark, base_dir, "till_lines"), read_raw_tables(spark, base_dir).orders)
+
+
+def distinct_orders_any_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stores summaries of the sales fact by date and type, and estimates from them alone how many orders held
+    each category in each month."""
+    summaries = work_dir(spark, "order_summaries")
+    order_summaries.store_summaries(order_summaries.summarise_orders(_fact(spark, base_dir)), summaries)
+    return order_summaries.distinct_orders_by_category_month(
+        order_summaries.read_summaries(spark, summaries),
+        cleaning.clean_product_types(read_raw_tables(spark, base_dir).product_types),
+    )
+
+
+def demand_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The periods of level demand for each product type."""
+    return demand.demand_periods(_fact(spark, base_dir))
+
+
+def till_order_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which product types tills often sell in directly successive orders."""
+    checkpoint_root(spark)
+    products = cleaning.clean_products(read_raw_tables(spark, base_dir).products)
+    return order_sequences.frequent_sequences(settled_sales_fact(spark, base_dir), products)
