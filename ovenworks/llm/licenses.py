@@ -20,25 +20,28 @@ from ovenworks.llm.batches import result_schema, slices, utf8_rows
 
 
 class Notice(NamedTuple):
+    """``words`` with at most ``edits`` edits; none of these may fall on ``telling``, with which they begin or end."""
+
     label: str
     words: str
     edits: int
+    telling: str = ""
 
 
 #: Names of licences: a text that holds one of these word for word names its licence.
 LICENCE_NAMES = (
-    Notice("mit", "mit license", 1),
-    Notice("apache", "apache license", 1),
-    Notice("gpl", "general public license", 2),
+    Notice("mit", "mit license", 1, "mit"),
+    Notice("apache", "apache license", 1, "apache"),
+    Notice("gpl", "general public license", 2, "general"),
 )
 
 #: Short passages of common notices, which need not name their licence.
 NOTICE_PASSAGES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification", 6),
-    Notice("mpl", "mozilla public license", 2),
+    Notice("mpl", "mozilla public license", 2, "mozilla"),
     Notice("lgpl", "lesser general public license", 2),
-    Notice("cc-by", "licensed under cc by", 1),
+    Notice("cc-by", "licensed under cc by", 1, "cc by"),
     Notice("cc-by", "creative commons attribution", 2),
     Notice("proprietary", "all rights reserved", 1),
 )
@@ -59,10 +62,15 @@ class NoticeSearch:
         self.entries = []
         for notice in notices:
             padded = f" {notice.words} ".encode()
-            parts = notice.edits + 1
-            cuts = [len(padded) * i // parts for i in range(parts + 1)]
+            cuts = [len(padded) * i // (notice.edits + 1) for i in range(notice.edits + 2)]
             seeds = [(padded[a:b], a) for a, b in zip(cuts, cuts[1:])]
-            pattern = regex.compile(b"(?b)(?:%s){e<=%d}" % (regex.escape(padded), notice.edits))
+            telling = notice.telling.encode()
+            first = telling if notice.words.startswith(notice.telling) else b""
+            last = telling if not first else b""
+            rest = notice.words.encode().removeprefix(first).removesuffix(last)
+            # The spaces around a notice stay, or a word that only ends like its first one would do.
+            parts = (regex.escape(b" " + first), regex.escape(rest), notice.edits, regex.escape(last + b" "))
+            pattern = regex.compile(b"(?b)%s(?:%s){e<=%d}%s" % parts)
             self.entries.append((notice, len(padded), seeds, pattern))
 
     def find(self, words: bytes) -> list[tuple[int, int, Notice]]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 #: A word that ends with a sentence mark, quotes and brackets aside.
-SENTENCE_END = r"""[.!?…。！？:;]["'”’»)\]]*(?=[\x20\x09-\x0D]|$)"""
+SENTENCE_END = r"""[.!?…。！？:;।॥۔؟։።။។]["'”’»)\]]*(?=[\x20\x09-\x0D]|$)"""
 #: A mark that prose has now and then and noise has after most words.
 LOUD_MARK = r"!!+|\?\?+|[#*$%&|<>»•]+"
 BOILERPLATE = (
@@ -78,7 +78,7 @@ def judgement(text: Column, least_kept: float) -> Column:
 
     def result(words: Column, lines: Column, n_repeat: Column, cleaned: Column) -> Column:
         n_words, word_chars = F.size(words).cast("bigint"), F.length(F.array_join(words, "")).cast("bigint")
-        failed = (n_words < 10) | (100 * n_repeat > 20 * n_words)
+        failed = (n_words < 10) | (100 * n_repeat.cast("bigint") > 20 * n_words)
         left = F.length(F.regexp_replace(cleaned, r"[\x20\x09-\x0D]+", ""))
         return F.struct(
             n_words.alias("n_words"),

@@ -50,16 +50,38 @@ NAME_WORDS = {
     "main": "article content main post entry story text body page-content post-content entry-content articlebody",
 }
 NAME_GROUP = {word: group for group, words in NAME_WORDS.items() for word in words.split()}
+#: Names that begin so say how a page is laid out, as in "with-sidebar".
+LAYOUT_NAME = re.compile(r"(?i)(?:with|has|no|without)[-_]")
+#: "Related" and the like only mark a list of other pages together with such a word, or alone.
+CHOICE_WORDS = frozenset("related recommended popular trending more".split())
+LISTED_WORDS = frozenset("posts articles stories news links items content reading products videos topics pages".split())
+#: What only stands around a whole page or article, so a form that holds it isn't one to fill in.
+LANDMARK_TAGS = frozenset("article aside footer h1 header main nav".split())
 NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 TELLING_TAGS = BLOCK_TAGS - frozenset("html body div section p span center".split())
 #: Elements that hold text of one purpose, unlike headings, lists and tables.
 PURPOSE_TAGS = frozenset("article aside button dialog footer form head header main menu nav search select textarea".split())
 
 
+def named_groups(value: str) -> set[str]:
+    """What the names in a class, id or role say."""
+    groups = set()
+    for name in value.split():
+        if LAYOUT_NAME.match(name):
+            continue
+        words = [w.lower() for w in NAME_PART.findall(name)]
+        if len(words) > 1 and words[0] in CHOICE_WORDS and not any(w in LISTED_WORDS or w in NAME_GROUP for w in words[1:]):
+            continue
+        groups.update(NAME_GROUP[w] for w in words if w in NAME_GROUP)
+    return groups
+
+
 class Block(NamedTuple):
     text: str
     features: tuple[str, ...]
     main: bool
+    #: Number of the form around it, 0 if there is none.
+    form: int = 0
 
 
 class Blocks(HTMLParser):
@@ -74,6 +96,9 @@ class Blocks(HTMLParser):
         self.linked = 0
         self.in_link = False
         self.silent = ""
+        #: Forms so far, the open one, and those that hold a whole page or article.
+        self.forms = self.form = 0
+        self.wide: set[int] = set()
 
     def innermost(self) -> tuple[str, frozenset[str], str, bool]:
         return self.open[-1] if self.open else ("none", frozenset(), "none", False)
@@ -98,7 +123,7 @@ class Blocks(HTMLParser):
                 features.add("ends a sentence")
             if "©" in text:
                 features.add("copyright")
-            self.blocks.append(Block(text, tuple(sorted(features)), main))
+            self.blocks.append(Block(text, tuple(sorted(features)), main, self.form))
         self.parts, self.linked = [], 0
 
     def close_to(self, tags: Iterable[str], stops: Iterable[str] = ()) -> None:
@@ -127,12 +152,19 @@ class Blocks(HTMLParser):
                 self.close_to(*ITEM_TAGS[tag])
             if tag == "hr":
                 return
+            _, around, purpose, main = self.innermost()
             said = [f"under {tag}"] if tag in TELLING_TAGS else []
+            if tag == "form":
+                # Its names say no more than the tag, which a page-wide form loses in the end.
+                self.forms += 1
+                self.form, attrs = self.forms, [a for a in attrs if a[0] == "data-main"]
+            elif tag in LANDMARK_TAGS and self.form:
+                self.wide.add(self.form)
+            if tag in ("header", "footer") and "under article" in around:
+                said = [f"under article {tag}"]
             for name, value in attrs:
                 if name in ("class", "id", "role") and value:
-                    groups = {NAME_GROUP.get(w.lower()) for w in NAME_PART.findall(value)}
-                    said += sorted(f"named {g}" for g in groups if g)
-            _, around, purpose, main = self.innermost()
+                    said += sorted(f"named {g}" for g in named_groups(value))
             purposes = [f for f in said if f.startswith("named") or f[6:] in PURPOSE_TAGS]
             self.open.append(
                 (tag, around.union(said), purposes[-1] if purposes else purpose, main or any(n == "data-main" for n, _ in attrs))
@@ -147,6 +179,8 @@ class Blocks(HTMLParser):
         elif tag in BLOCK_TAGS:
             self.end_block()
             self.close_to((tag,))
+            if tag == "form":
+                self.form = 0
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in SILENT_TAGS:
@@ -163,7 +197,13 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return [b._replace(features=without_form(b.features)) if b.form in parser.wide else b for b in parser.blocks]
+
+
+def without_form(features: tuple[str, ...]) -> tuple[str, ...]:
+    """The features of a block whose form holds the whole page."""
+    changed = {"closest under form": "closest none", "in form": "in div"}
+    return tuple(changed.get(f, f) for f in features if f != "under form")
 
 
 class PageModel(NamedTuple):

@@ -70,4 +70,21 @@ def example_pages() -> list[str]:
             f"<div class='footer'><p>All rights reserved.</p><p>{SENTENCES[(n + 2) % 8]}</p></div>",
         )[n % 2]
         pages.append(f"<html><head><title>{HEADINGS[n % 4]}</title></head><body>{header}{top}{before}{main}{after}{footer}</body></html>")
-    return pages
+    return pages + [_framed_page(n) for n in range(12)]
+
+
+def _framed_page(n: int) -> str:
+    """Articles with a header of their own, sections, and layouts whose names or forms stand around the whole page."""
+    byline = f"<p class='byline'>By the {('baker', 'miller', 'editor')[n % 3]}, 3 May</p>"
+    head = f"<header>{_heading(n)}{byline if n % 2 else ''}</header>"
+    parts = f"<section id='{('method', 'related-methods', 'results', 'history')[n % 4]}'>{_heading(n + 1, 'h2')}{_prose(n + 1)}</section>"
+    foot = "<footer><p>Filed under bread</p><a href='/b'>More on bread</a></footer>" if n % 3 == 0 else ""
+    article = f"<article>{head}{_prose(n)}{parts}{foot}</article>"
+    body = (
+        article,
+        f"<div class='content with-sidebar'>{_heading(n)}{_prose(n)}{_aside(n)}{_prose(n + 1)}</div>",
+        f"<div class='page has-menu'><div>{_heading(n)}{_prose(n)}{_prose(n + 2)}</div></div>",
+    )[n % 3]
+    page = f"<header><p>The Baker's Paper</p></header>{NAV}{body}{_aside(n * 3 + 1)}<footer>&copy; 2020 bakery.example</footer>"
+    page = f"<form method='post' id='pageForm'>{page}</form>" if n % 2 else page
+    return f"<html><head><title>{HEADINGS[n % 4]}</title></head><body>{page}</body></html>"

@@ -73,11 +73,16 @@ def base32_sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the path there; Spark's name for S3 is understood too."""
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if folder.startswith("s3a://") else folder)
+
+
 class RollingFiles:
     """Writes the records of one shard after another to files of limited size."""
 
     def __init__(self, folder: str, roll_bytes: int):
-        self.store, self.path = fs.FileSystem.from_uri(folder)
+        self.store, self.path = open_store(folder)
         self.roll_bytes, self.shard, self.part, self.out, self.done = roll_bytes, None, 0, None, []
 
     def write(self, shard: int, data: bytes) -> None:
@@ -102,8 +107,10 @@ class RollingFiles:
             self.out, self.part = None, self.part + 1
 
 
-def range_cuts(pages: DataFrame, id_column: str, shard_rows: int, finer: int = 16) -> np.ndarray:
-    """Ids at which shards of about ``shard_rows`` pages begin, picked by hash and then thinned out."""
+def range_cuts(pages: DataFrame, id_column: str, shard_rows: int, finer: int = 16, most: int = 10_000) -> np.ndarray:
+    """Ids at which shards of about ``shard_rows`` pages begin, picked by hash and then thinned out.  Shards grow
+    with the table beyond ``most`` of them, so about ``finer * most`` ids are picked at most."""
+    shard_rows = max(shard_rows, pages.count() // most)
     ids = pages.select(F.col(id_column).cast("bigint").alias("id")).where(F.pmod(F.xxhash64("id"), F.lit(max(1, shard_rows // finer))) == 0)
     picked = np.array(sorted(r.id for r in ids.distinct().collect()), np.int64)
     return picked[finer - 1 :: finer]
@@ -129,7 +136,7 @@ def write_archive(
     responses or all are revisits.  ``folder`` must not hold an archive yet.
     """
     spark = pages.sparkSession
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = open_store(folder)
     if store.get_file_info(f"{path}/manifest").type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} already holds an archive")
     store.create_dir(path, recursive=True)
@@ -204,7 +211,7 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         kinds = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64())
         names = ["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to"]
 
@@ -240,5 +247,6 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
         if rows:
             yield batch_of(rows)
 
-    # One file to a task where possible.
-    return manifest.select("file").repartition("file").mapInArrow(read, RECORD_FIELDS)
+    # One file to a task mostly: with a number given, Spark doesn't merge the small partitions.
+    tasks = min(4 * manifest.count(), 10_000) or 1
+    return manifest.select("file").repartition(tasks, "file").mapInArrow(read, RECORD_FIELDS)

@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import io
+import itertools
 import os
 from collections import Counter
 
@@ -129,3 +130,36 @@ def test_records_are_separate_gzip_members():
     data = warc_archive.record(1, "http://a/", b"<p>", warc_archive.base32_sha1(b"<p>"), None, "2024-01-01T00:00:00Z")
     (headers, block), = warc_archive.read_records(io.BytesIO(gzip.decompress(data)))
     assert headers["WARC-Type"] == "response" and block.endswith(b"\r\n\r\n<p>") and int(headers["Content-Length"]) == len(block)
+
+
+PROSE = "<p>We walked up to the castle at dawn, and the fog lifted slowly.</p><p>By noon the valley lay in the sun, and nobody spoke.</p>"
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div class='content with-sidebar'><h1>Castle</h1>{PROSE}</div><div class='sidebar'><p>Read our other stories today.</p></div>",
+        f"<form id='aspnetForm' action='/'><header>Travel notes</header><div><h1>Castle</h1>{PROSE}</div></form>",
+        f"<article><section id='related-work'><h1>Castle</h1>{PROSE}</section></article>",
+        f"<article><header><h1>Castle</h1></header>{PROSE}</article>",
+        f"<article><h1>Castle</h1>{PROSE}</article><form class='newsletter'><p>Get our letter every week, it is free.</p></form>",
+    ],
+)
+def test_whole_articles_are_found_in_common_layouts(body):
+    page = f"<html><body><div id='top'><a href='/'>Start</a></div>{body}<div class='footer'>Copyright 2021</div></body></html>"
+    blocks = main_text.page_blocks(page)
+    found = [b.text for b, main in zip(blocks, main_text.default_page_model().label(blocks)) if main]
+    assert found == ["Castle", *(p.removesuffix("</p>") for p in PROSE.split("<p>")[1:])]
+
+
+def test_viterbi_finds_the_best_of_all_labellings():
+    model = main_text.default_page_model()
+    for page in example_pages()[::4]:
+        blocks = main_text.page_blocks(page)[:11]
+
+        def weight(labels):
+            own = sum(model.features.get(f, 0.0) for b, main in zip(blocks, labels) if main for f in b.features)
+            return model.start[labels[0]] + own + sum(model.follow[a][b] for a, b in zip(labels, labels[1:]))
+
+        best = max(itertools.product((0, 1), repeat=len(blocks)), key=weight)
+        assert model.label(blocks) == [bool(label) for label in best]

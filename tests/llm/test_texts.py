@@ -61,6 +61,39 @@ def test_notices_with_edits_are_recognised(spark):
     assert [(n.label, n.first_word, n.edits) for n in rows[1].notices] == [("mit", 0, 1)]
 
 
+def fewest_edits(words: bytes, telling: bytes, text: bytes) -> list[int]:
+    """For each place in ``text`` the fewest edits with which ``telling`` and then ``words`` end there."""
+    row = [0 if text[:j].endswith(telling) else 999 for j in range(len(text) + 1)]
+    for w in words:
+        new = [row[0] + 1]
+        for j, c in enumerate(text):
+            new.append(min(row[j] + (w != c), row[j + 1] + 1, new[-1] + 1))
+        row = new
+    return row
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text("mitlcense ", min_size=0, max_size=6), st.sampled_from(["mit license", "mit licence", "mit licnse", "submit license", "mi license", "mit lizenz"]), st.text("mitlcense ", max_size=6))
+def test_search_with_edits_equals_a_search_at_every_place(before, notice, after):
+    text = f" {' '.join(f'{before}{notice}{after}'.split())} ".encode()
+    found = licenses.NoticeSearch(licenses.LICENCE_NAMES[:1]).find(text)
+    ends = fewest_edits(b" license", b" mit", text)
+    assert bool(found) == any(d <= 1 and text[j : j + 1] == b" " for j, d in enumerate(ends))
+
+
+def test_words_that_only_look_like_a_name(spark):
+    texts = ["submit license forms", "emit license plates", "a limit license", "wit license", "the mit licence"]
+    rows = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [[n.label for n in r.notices] for r in rows] == [[], [], [], [], ["mit"]]
+
+
+def test_full_stops_of_other_scripts_end_sentences(spark):
+    # Hindi and Urdu: "the bread is fresh today and tastes very good to everyone here".
+    texts = ["रोटी आज ताज़ी है और यहाँ सबको बहुत अच्छी लगती है।", "روٹی آج تازہ ہے اور یہاں سب کو بہت اچھی لگتی ہے۔"]
+    rows = line_rules.measure_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert all(r.kept for r in rows)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.sampled_from(["mit", "license", "apache", "general", "public", "submit", "MIT", "é", "-", "\n"]), max_size=14))
 def test_licence_search_on_any_words(words):
