@@ -33,7 +33,7 @@ from ovenworks.operators import (
 )
 from ovenworks.plans import etl, tables
 from ovenworks.session import checkpoint_root, work_dir
-from ovenworks.sources import till_csv
+from ovenworks.sources import till_csv, till_files
 from ovenworks.sources.raw import read_raw_tables, read_table, read_till_csv_lines
 from ovenworks.sources.stored_fact import read_fact_month, write_by_month
 from ovenworks.streaming.pipelines import fact_with_arrival
@@ -331,16 +331,15 @@ def latest_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upserts all raw order lines into a new keyed table by line id and returns it: each id
     keeps its latest received version."""
     raw = read_raw_tables(spark, base_dir).order_lines
-    return tables.upsert_latest(
-        spark, work_dir(spark, "latest_order_lines"), raw, "order_details_id", ["order_id", "pizza_id", "quantity"]
-    )
+    values = ["order_id", "pizza_id", "quantity"]
+    return tables.upsert_latest(spark, None, raw, "order_details_id", values, work_dir(spark, "latest_order_lines"))
 
 
 def latest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upserts all raw order headers into a new keyed table by order id and returns it: each
     order keeps its latest received version."""
     raw = read_raw_tables(spark, base_dir).orders
-    return tables.upsert_latest(spark, work_dir(spark, "latest_orders"), raw, "order_id", ["date", "time"])
+    return tables.upsert_latest(spark, None, raw, "order_id", ["date", "time"], work_dir(spark, "latest_orders"))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -615,3 +614,10 @@ def till_order_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     products = cleaning.clean_products(read_raw_tables(spark, base_dir).products)
     return order_sequences.frequent_sequences(settled_sales_fact(spark, base_dir), products)
+
+
+def till_csv_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the till CSV lines as files, one for each name, and opens their folder as a table."""
+    folder = work_dir(spark, "till_files")
+    till_files.write_till_files(read_till_csv_lines(spark, base_dir), folder)
+    return till_files.read_till_files(spark, folder)

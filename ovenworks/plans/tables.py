@@ -7,9 +7,6 @@ back, so what downstream jobs see is exactly what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ovenworks.model import DEFAULT_RULES, CleaningRules
 from ovenworks.operators.cleaning import rejected_rows
@@ -26,83 +23,16 @@ def write_quarantine(
     return spark.read.schema(rejected.schema).parquet(path)
 
 
-LOG_SCHEMA = T.StructType([T.StructField("kind", T.StringType()), T.StructField("number", T.IntegerType())])
-
-
-def _read_parts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _committed(spark: SparkSession, path: str) -> tuple[list[int], int]:
-    """Committed merge numbers and the latest snapshot number (0 if none), from the table's
-    commit log: one tiny row per merge or snapshot."""
-    log = _read_parts(spark, f"{path}/log", LOG_SCHEMA)
-    rows = log.collect() if log is not None else []
-    merges = sorted({r.number for r in rows if r.kind == "merge"})
-    snapshot = max((r.number for r in rows if r.kind == "snapshot"), default=0)
-    return merges, snapshot
-
-
-def _commit(spark: SparkSession, path: str, kind: str, number: int) -> None:
-    spark.createDataFrame([(kind, number)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/log")
-
-
-def _with_number(schema: T.StructType, name: str) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(name, T.IntegerType())])
-
-
-def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list[str]) -> DataFrame:
-    """The keyed table at ``path``: the latest snapshot plus the committed merges after it,
-    reduced to the latest version of each key."""
-    columns = [key, *values, "received_at"]
-    merges, snapshot = _committed(spark, path)
-    parts = []
-    if snapshot:
-        stored = spark.read.schema(_with_number(schema, "snapshot")).parquet(f"{path}/snapshots")
-        parts.append(stored.where(F.col("snapshot") == snapshot).select(*columns))
-    later = [m for m in merges if m > snapshot]
-    if later:
-        stored = spark.read.schema(_with_number(schema, "merge")).parquet(f"{path}/merges")
-        parts.append(stored.where(F.col("merge").isin(later)).select(*columns))
-    if not parts:
-        return spark.createDataFrame([], schema)
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return merge_latest(None, rows, key, values)
-
-
-def compact_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, values: list[str]) -> None:
-    """Folds every committed merge into a snapshot, so reads stop touching the older merges."""
-    merges, snapshot = _committed(spark, path)
-    if merges and merges[-1] > snapshot:
-        last = merges[-1]
-        read_latest(spark, path, schema, key, values).write.mode("overwrite").parquet(
-            f"{path}/snapshots/snapshot={last}"
-        )
-        _commit(spark, path, "snapshot", last)
-
-
 def upsert_latest(
-    spark: SparkSession, path: str, updates: DataFrame, key: str, values: list[str], compact_every: int = 8
+    spark: SparkSession, stored: str | None, updates: DataFrame, key: str, values: list[str], path: str
 ) -> DataFrame:
-    """Merges ``updates`` into the keyed table at ``path``: later versions replace earlier ones.
+    """Merges ``updates`` into the keyed table ``stored`` (none yet if not given) and writes the result to the new
+    folder ``path``, which it returns read back: later versions replace earlier ones.
 
-    Merge-on-read: a merge writes only its own rows, reduced to the latest version per key, as
-    ``merges/merge=<n>``, then records ``n`` in the table's commit log; reading reduces the
-    latest snapshot and the committed merges after it with the same rule (greatest
-    ``received_at``, then greatest values).  That rule is associative, commutative and
-    idempotent, so merging any batches in any order, or a batch twice, gives the same table,
-    and a merge costs the size of its batch rather than of the table.  A merge that stops
-    before its log entry is invisible and is overwritten by the next merge.  Every
-    ``compact_every`` merges the table is folded into ``snapshots/snapshot=<n>``.
+    The stored table stays as it is, so a merge that stops halfway is simply run again.  Any batches may be
+    merged in any order, also twice (see :func:`merge_latest`).
     """
     schema = updates.select(key, *values, "received_at").schema
-    merges, snapshot = _committed(spark, path)
-    number = (merges[-1] + 1) if merges else 1
-    merge_latest(None, updates, key, values).write.mode("overwrite").parquet(f"{path}/merges/merge={number}")
-    _commit(spark, path, "merge", number)
-    if number - snapshot >= compact_every:
-        compact_latest(spark, path, schema, key, values)
-    return read_latest(spark, path, schema, key, values)
+    target = spark.read.schema(schema).parquet(stored) if stored else None
+    merge_latest(target, updates, key, values).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from ovenworks.operators import cleaning, feed, profiling
-from ovenworks.plans import jobs
+from ovenworks.plans import jobs, tables
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -77,43 +79,15 @@ def test_validate_reports_missing_and_mistyped_columns(spark):
     assert got["time"].found_type is None and got["time"].null_count is None and got["time"].ok is False
 
 
-def test_keyed_table_merges_in_any_batches_and_compacts(spark, data_dir, scratch_dir):
-    from ovenworks.plans import tables
-
-    raw = jobs.read_raw_tables(spark, data_dir).order_lines
+def test_keyed_table_merges_in_any_batches(spark, data_dir, scratch_dir):
+    lines = jobs.read_raw_tables(spark, data_dir).order_lines
     values = ["order_id", "pizza_id", "quantity"]
-    expected = sorted(feed.merge_latest(None, raw, "order_details_id", values).collect())
-    path = f"{scratch_dir}/latest"
-    batches = [raw.where(f"month(received_at) % 4 = {m}") for m in (3, 1, 0, 2)]
-    for batch in batches + [raw]:
-        result = tables.upsert_latest(spark, path, batch, "order_details_id", values, compact_every=2)
+    expected = sorted(feed.merge_latest(None, lines, "order_details_id", values).collect())
+    stored = None
+    for n, part in enumerate((2, 0, 1, 0)):
+        batch = lines.where(F.pmod(F.xxhash64("received_at", "quantity"), F.lit(3)) == part)
+        result = tables.upsert_latest(spark, stored, batch, "order_details_id", values, f"{scratch_dir}/table-{n}")
+        stored = f"{scratch_dir}/table-{n}"
     assert sorted(result.collect()) == expected
-    schema = raw.select("order_details_id", *values, "received_at").schema
-    tables.compact_latest(spark, path, schema, "order_details_id", values)
-    assert sorted(tables.read_latest(spark, path, schema, "order_details_id", values).collect()) == expected
-
-
-def test_keyed_merge_stopped_before_its_log_entry_is_invisible(spark, data_dir, scratch_dir, monkeypatch):
-    from ovenworks.plans import tables
-
-    raw = jobs.read_raw_tables(spark, data_dir).order_lines
-    values = ["order_id", "pizza_id", "quantity"]
-    path = f"{scratch_dir}/latest"
-    early, late = raw.where("received_at < '2015-07-01'"), raw.where("received_at >= '2015-07-01'")
-    first = sorted(tables.upsert_latest(spark, path, early, "order_details_id", values).collect())
-
-    real_commit = tables._commit
-
-    def stop(spark_, path_, kind, number):
-        raise RuntimeError("stopped before the log entry")
-
-    monkeypatch.setattr(tables, "_commit", stop)
-    try:
-        tables.upsert_latest(spark, path, late, "order_details_id", values)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(tables, "_commit", real_commit)
-    schema = raw.select("order_details_id", *values, "received_at").schema
-    assert sorted(tables.read_latest(spark, path, schema, "order_details_id", values).collect()) == first
-    again = tables.upsert_latest(spark, path, late, "order_details_id", values)
-    assert sorted(again.collect()) == sorted(feed.merge_latest(None, raw, "order_details_id", values).collect())
+    with pytest.raises(AnalysisException):
+        tables.upsert_latest(spark, None, lines, "order_details_id", values, stored)
