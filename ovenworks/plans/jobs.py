@@ -29,6 +29,7 @@ from ovenworks.operators import (
     rush,
     settled,
     suggestions,
+    till_gaps,
     validation,
 )
 from ovenworks.plans import etl, tables
@@ -621,3 +622,9 @@ def till_csv_source(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = work_dir(spark, "till_files")
     till_files.write_till_files(read_till_csv_lines(spark, base_dir), folder)
     return till_files.read_till_files(spark, folder)
+
+
+def till_product_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each till sells of each product type, against what similar tills sell."""
+    products = cleaning.clean_products(read_raw_tables(spark, base_dir).products)
+    return till_gaps.product_gaps(settled_sales_fact(spark, base_dir), products)

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from ovenworks.operators import demand, order_summaries
+from ovenworks.operators import demand, order_summaries, till_gaps
 from ovenworks.operators.fact import SALES_FACT_SQL_CTES, fact_from_raw
 from ovenworks.plans import jobs
 from ovenworks.sources.raw import read_raw_tables
@@ -83,3 +86,11 @@ def test_new_days_leave_earlier_ones_alone(spark, data_dir, scratch_dir):
     exact = fact.where(F.col("pizza_type_id").isin(types)).select("order_id").distinct().count()
     assert abs(order_summaries.distinct_orders(stored, dt.date(2015, 1, 1), dt.date(2015, 12, 31), types) - exact) <= 0.05 * exact
     assert order_summaries.distinct_orders(stored, dt.date(2014, 1, 1), dt.date(2014, 1, 2), types) == 0
+
+
+def test_python_functions_need_no_copy_of_the_library_on_executors(tmp_path):
+    packed = cloudpickle.dumps([demand.best_periods, till_gaps.expected_shares])
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    code = "import pickle, sys, numpy; print(pickle.load(sys.stdin.buffer)[0](numpy.array([1, 1, 9, 9]), 0.1, 1))"
+    done = subprocess.run([sys.executable, "-c", code], input=packed, capture_output=True, cwd=tmp_path, env=environment, timeout=60)
+    assert done.stdout.split() == b"[0, 2]".split(), done.stderr
