@@ -179,7 +179,7 @@ pizza_orders AS (
     date DESC NULLS LAST, time DESC NULLS LAST) = 1
 ),"""
 _CREDIBLE_RUNS_SQL = "SELECT * FROM (" + PRICE_HISTORY_SQL + ") WHERE NOT likely_error AND price <= 100"
-_SETTLED_SQL_CTES = LATEST_VERSIONS_SQL_CTES + CLEAN_TABLES_SQL_CTES + ",\ncredible AS (" + _CREDIBLE_RUNS_SQL + """
+SETTLED_SQL_CTES = LATEST_VERSIONS_SQL_CTES + CLEAN_TABLES_SQL_CTES + ",\ncredible AS (" + _CREDIBLE_RUNS_SQL + """
 ),
 priced AS (
   SELECT l.*, o.order_timestamp,
@@ -195,8 +195,8 @@ settled AS (
     CAST(month(p.order_timestamp) AS INTEGER) AS month
   FROM priced p LEFT JOIN till_lines t ON p.order_details_id = t.order_details_id
 )"""
-SETTLED_SALES_FACT_SQL = "WITH" + _SETTLED_SQL_CTES + "\nSELECT * FROM settled"
-PRICE_CHANGE_EFFECT_SQL = "WITH" + _SETTLED_SQL_CTES + """,
+SETTLED_SALES_FACT_SQL = "WITH" + SETTLED_SQL_CTES + "\nSELECT * FROM settled"
+PRICE_CHANGE_EFFECT_SQL = "WITH" + SETTLED_SQL_CTES + """,
 changes AS (
   SELECT * FROM (
     SELECT pizza_id, run_no, first_received AS changed_at,

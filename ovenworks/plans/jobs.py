@@ -8,10 +8,12 @@ shared checkpoint folder and return the stored table read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenworks.model import ORDER_HEADER_COLUMNS, ORDER_HEADERS, ORDER_LINE_COLUMNS, ORDER_LINES, PRODUCTS
+from ovenworks.model import DEFAULT_RULES, ORDER_HEADER_COLUMNS, ORDER_HEADERS, ORDER_LINE_COLUMNS, ORDER_LINES, PRODUCTS
 from ovenworks.operators import (
     baskets,
     cleaning,
@@ -20,12 +22,14 @@ from ovenworks.operators import (
     feed,
     forecast,
     graph,
+    margins,
     order_sequences,
     order_summaries,
     prices,
     profiling,
     reconciliation,
     reports,
+    rule_trial,
     rush,
     settled,
     suggestions,
@@ -572,6 +576,31 @@ def price_change_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return settled.price_change_effect(settled_sales_fact(spark, base_dir), read_table(spark, base_dir, "price_lists"))
 
 
+def product_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each product earned per month after the cost of its ingredients."""
+    return margins.product_margins(
+        settled_sales_fact(spark, base_dir), read_table(spark, base_dir, "recipes"), read_table(spark, base_dir, "ingredient_costs")
+    )
+
+
+def ingredient_purchasing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kilograms and cost of each ingredient per week of sales.  Sold products that have no recipe are
+    written, with their units, to a new table ``products_without_recipe`` in the shared folder."""
+    sales, recipes = settled_sales_fact(spark, base_dir), read_table(spark, base_dir, "recipes")
+    margins.products_without_recipe(sales, recipes).write.parquet(work_dir(spark, "products_without_recipe"))
+    return margins.ingredient_purchasing(sales, recipes, read_table(spark, base_dir, "ingredient_costs"))
+
+
+def cleaning_rule_trial(spark: SparkSession, base_dir: str, **trial) -> DataFrame:
+    """What other cleaning rules would change in the sales fact, per month and category.
+
+    ``trial`` names values of :class:`ovenworks.model.CleaningRules`, such as ``max_quantity=50``;
+    others stay as they are.  Without any, size XXL is allowed too.  Nothing is stored.
+    """
+    trial = trial or {"allowed_sizes": (*DEFAULT_RULES.allowed_sizes, "xxl")}
+    return rule_trial.cleaning_rule_trial(read_raw_tables(spark, base_dir), replace(DEFAULT_RULES, **trial))
+
+
 def till_vs_delivered_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per order, the lines that the tills exported against those delivered to head office."""
     return reconciliation.till_vs_delivered_lines(

@@ -9,7 +9,10 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("order_details", "pizza_orders", "pizza_types", "pizzas", "detail_csv_lines", "price_lists", "till_lines")
+TABLES = (
+    "order_details", "pizza_orders", "pizza_types", "pizzas", "detail_csv_lines", "price_lists", "till_lines", "recipes",
+    "ingredient_costs",
+)
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
