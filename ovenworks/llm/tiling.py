@@ -5,22 +5,25 @@ and no word is marked twice.  The share of the item's words that end up marked i
 Shared runs are located by rolling Karp-Rabin hashes of ``least_run`` words, over all documents of
 a batch at once; only documents with such a seed are tiled.
 
-The benchmark is taken in blocks of bounded size, each sent to every task once.
+The benchmark is taken in blocks of bounded size, each sent to every task once.  What a block yields is
+written to the shared checkpoint folder before the driver fetches the next one, so neither its memory
+nor the work of a single task grows with the benchmark.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenworks.llm.batches import result_schema, slices, utf8_rows
+from ovenworks.llm.batches import result_schema, slices, stretches, utf8_rows
 from ovenworks.llm.licenses import WORD_BYTES
+from ovenworks.session import checkpoint_root
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BREAK = b"\xff"  # never part of UTF-8
@@ -67,64 +70,65 @@ def tile(matches: list[tuple[int, int, int]], least_run: int) -> list[tuple[int,
 
 
 class Tiler:
-    """Seeds of a block of benchmark items."""
+    """Seeds of a block of benchmark items: the hash of each run of ``least_run`` words, in order, with
+    the item it is from and its place there."""
 
     def __init__(self, items: list[tuple], least_run: int):
         self.least_run = least_run
-        self.items = [(i, (text or "").encode().translate(WORD_BYTES).split()) for i, text in items]
-        vocabulary = {w: n + 1 for n, w in enumerate(dict.fromkeys(w for _, words in self.items for w in words))}
-        self.number = defaultdict(int, vocabulary).get
-        self.seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for k, (_, words) in enumerate(self.items):
-            tokens = np.array([vocabulary[w] for w in words], np.uint64)
-            for q, h in enumerate(window_hashes(tokens, least_run).tolist()):
-                self.seeds[h].append((k, q))
-        self.hashes = np.array(sorted(self.seeds), np.uint64)
+        self.ids = [i for i, _ in items]
+        self.sizes, self.numbers, hashes = [], {}, []
+        for _, text in items:
+            words = (text or "").encode().translate(WORD_BYTES).split()
+            self.sizes.append(len(words))
+            tokens = np.array([self.numbers.setdefault(w, len(self.numbers) + 1) for w in words], np.uint64)
+            hashes.append(window_hashes(tokens, least_run))
+        counts = np.array([len(h) for h in hashes], np.int64)
+        every = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        order = np.argsort(every, kind="stable")
+        self.hashes = every[order]
+        self.item = np.repeat(np.arange(len(items)), counts)[order]
+        self.place = stretches(np.zeros_like(counts), counts)[order]
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, marked words, tiles)`` for each pair that shares a run."""
-        if not len(self.hashes):
-            return
         words = (b" " + BREAK + b" ").join(texts).translate(WORD_BYTES).split()
-        tokens = np.fromiter(map(self.number, words, [0] * len(words)), np.uint64, len(words))
-        # Runs of known words only: others can't be shared.
-        known = np.cumsum(tokens == 0)
         size = self.least_run
-        count = len(tokens) - size + 1
-        if count <= 0:
+        count = len(words) - size + 1
+        if count <= 0 or not len(self.hashes):
             return
+        tokens = np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64, len(words))
+        # Runs of known words only: others can't be shared.
+        known = np.cumsum(tokens == 0)
         at = np.flatnonzero(known[size - 1 :] == np.concatenate([[0], known[: count - 1]]))
         hashes = window_hashes(tokens, size)[at]
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        hit = self.hashes[place] == hashes
-        at, hashes = at[hit], hashes[hit]
-        if not len(at):
+        first, last = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+        seed = stretches(first, last)
+        if not len(seed):
             return
         breaks = np.flatnonzero(np.fromiter((w == BREAK for w in words), bool, len(words)))
-        diagonals: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for p, h, text in zip(at.tolist(), hashes.tolist(), np.searchsorted(breaks, at).tolist()):
-            for k, q in self.seeds[h]:
-                diagonals[text, k][p - q].append(p)
-        for (text, k), runs in diagonals.items():
-            matches = []
-            for shift, places in runs.items():
-                start = before = places[0]
-                for p in [*places[1:], -1]:
-                    if p != before + 1:
-                        matches.append((start, start - shift, before - start + size))
-                        start = p
-                    before = p
-            tiles = tile(matches, size)
-            yield text, k, sum(n for _, _, n in tiles), len(tiles)
-
-
-def benchmark_blocks(benchmark: DataFrame, id_column: str, text_column: str, block_chars: int) -> Iterator[list[tuple]]:
-    """The items in blocks of about ``block_chars`` characters of text."""
-    chars = benchmark.agg(F.sum(F.length(text_column))).first()[0] or 0
-    blocks = 1 + int(chars) // block_chars
+        p = np.repeat(at, last - first)
+        text, item, shift = np.searchsorted(breaks, p), self.item[seed], p - self.place[seed]
+        order = np.lexsort((p, shift, item, text))
+        p, text, item, shift = p[order], text[order], item[order], shift[order]
+        # Seeds that follow each other in the text and in the item are one longer run.
+        joined = (np.diff(p) == 1) & (np.diff(shift) == 0) & (np.diff(item) == 0) & (np.diff(text) == 0)
+        start = np.flatnonzero(np.concatenate([[True], ~joined]))
+        length = np.diff(np.append(start, len(p))) + size - 1
+        runs = zip(text[start].tolist(), item[start].tolist(), p[start].tolist(), (p - shift)[start].tolist(), length.tolist())
+        for (t, k), matches in groupby(runs, key=lambda run: run[:2]):
+            tiles = tile([run[2:] for run in matches], size)
+            yield t, k, sum(n for _, _, n in tiles), len(tiles)
+
+
+def benchmark_blocks(
+    benchmark: DataFrame, id_column: str, text_column: str, block_chars: int
+) -> Iterator[tuple[list[tuple], bool]]:
+    """The items, each once, in blocks of about ``block_chars`` characters of text, and whether more follow."""
+    items = benchmark.select(id_column, text_column).distinct()
+    blocks = 1 + int(items.agg(F.sum(F.length(text_column))).first()[0] or 0) // block_chars
     part = F.pmod(F.xxhash64(id_column, text_column), F.lit(blocks))
     for n in range(blocks):
-        yield [tuple(r) for r in benchmark.where(part == n).select(id_column, text_column).collect()]
+        yield [tuple(r) for r in items.where(part == n).collect()], n + 1 < blocks
 
 
 def benchmark_overlap(
@@ -142,7 +146,7 @@ def benchmark_overlap(
 
     Words are compared in lower case without punctuation.  Items of fewer than ``least_run`` words
     can't be told from chance and are never reported; null and empty texts hold nothing.  Repeated
-    rows on either side give repeated results.  Other columns are neither read nor returned.
+    documents give repeated results; an item repeated with the same id and text counts once.  Other columns are neither read nor returned.
     """
     item_type = benchmark.schema[item_column].dataType.simpleString()
     schema = result_schema(
@@ -154,9 +158,9 @@ def benchmark_overlap(
             tiler = Tiler(items, least_run)
             for batch in slices(batches, text_column):
                 rows = [
-                    (text, tiler.items[k][0], marked / len(tiler.items[k][1]), marked, tiles)
+                    (text, tiler.ids[k], marked / tiler.sizes[k], marked, tiles)
                     for text, k, marked, tiles in tiler.search(utf8_rows(batch.column(text_column)))
-                    if marked >= least_coverage * len(tiler.items[k][1])
+                    if marked >= least_coverage * tiler.sizes[k]
                 ]
                 if rows:
                     text, item, coverage, marked, tiles = map(list, zip(*rows))
@@ -173,10 +177,13 @@ def benchmark_overlap(
 
         return search
 
+    checkpoint_root(documents.sparkSession)
     texts = documents.select(id_column, text_column)
     found = None
-    for items in benchmark_blocks(benchmark, item_column, text_column, block_chars):
+    for items, more in benchmark_blocks(benchmark, item_column, text_column, block_chars):
         part = texts.mapInArrow(overlap(items), schema)
+        if more:
+            part = part.checkpoint()
         found = part if found is None else found.union(part)
     return found
 
@@ -198,11 +205,14 @@ def without_benchmark(
             for batch in slices(batches, text_column):
                 keep = np.ones(batch.num_rows, bool)
                 for text, k, marked, _ in tiler.search(utf8_rows(batch.column(text_column))):
-                    keep[text] &= marked < least_coverage * len(tiler.items[k][1])
+                    keep[text] &= marked < least_coverage * tiler.sizes[k]
                 yield batch.filter(pa.array(keep))
 
         return drop
 
-    for items in benchmark_blocks(benchmark, item_column, text_column, block_chars):
+    checkpoint_root(documents.sparkSession)
+    for items, more in benchmark_blocks(benchmark, item_column, text_column, block_chars):
         documents = documents.mapInArrow(clean(items), documents.schema)
+        if more:
+            documents = documents.checkpoint()
     return documents

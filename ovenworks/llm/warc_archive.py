@@ -1,9 +1,10 @@
 """Write web pages as a WARC archive in deterministic shards, and read it back.
 
-Pages are sorted by id and cut into ranges.  The cuts are ids picked by their hash, so they depend
-on the pages alone, not on the cluster, and no range is much larger than others whatever the ids
-look like.  Each range is written as files that end once their compressed size reaches a limit.
-Headers, record ids and digests are made anew from the page, so the same pages give the same bytes.
+Pages are sorted by id, then by a hash of their URL, and cut into ranges.  The cuts are pages picked by
+hash, so they depend on the pages alone, not on the cluster, and no range is much larger than others
+whatever the ids look like; only pages that share id and URL can't be parted.  Each range is written as
+files that end once their compressed size reaches a limit.  Headers, record ids and digests are made anew
+from the page, so the same pages give the same bytes.
 
 A file is written under a temporary name and gets its own name once complete; the manifest, which
 Spark commits last, names all files with their sizes.  Readers go by the manifest, so they never
@@ -20,13 +21,13 @@ import gzip
 import hashlib
 import io
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenworks.llm.batches import slices
@@ -107,13 +108,22 @@ class RollingFiles:
             self.out, self.part = None, self.part + 1
 
 
-def range_cuts(pages: DataFrame, id_column: str, shard_rows: int, finer: int = 16, most: int = 10_000) -> np.ndarray:
-    """Ids at which shards of about ``shard_rows`` pages begin, picked by hash and then thinned out.  Shards grow
-    with the table beyond ``most`` of them, so about ``finer * most`` ids are picked at most."""
+def sort_key(id_column: str, url_column: str) -> list[Column]:
+    """What pages are sorted and cut by: the id, null first, then a hash of the URL, which spreads the pages of
+    one id over several shards where they are many."""
+    first = F.lit(-(1 << 63))
+    return [F.coalesce(F.col(id_column).cast("bigint"), first).alias("place"), F.xxhash64(url_column).alias("spread")]
+
+
+def range_cuts(
+    pages: DataFrame, id_column: str, url_column: str, shard_rows: int, finer: int = 16, most: int = 10_000
+) -> list[tuple[int, int]]:
+    """Sort keys at which shards of about ``shard_rows`` pages begin, picked by hash and then thinned out.  Shards
+    grow with the table beyond ``most`` of them, so about ``finer * most`` keys are picked at most."""
     shard_rows = max(shard_rows, pages.count() // most)
-    ids = pages.select(F.col(id_column).cast("bigint").alias("id")).where(F.pmod(F.xxhash64("id"), F.lit(max(1, shard_rows // finer))) == 0)
-    picked = np.array(sorted(r.id for r in ids.distinct().collect()), np.int64)
-    return picked[finer - 1 :: finer]
+    keys = pages.select(*sort_key(id_column, url_column))
+    picked = keys.where(F.pmod(F.xxhash64("place", "spread"), F.lit(max(1, shard_rows // finer))) == 0).distinct()
+    return sorted(tuple(r) for r in picked.collect())[finer - 1 :: finer]
 
 
 def write_archive(
@@ -142,7 +152,8 @@ def write_archive(
     store.create_dir(path, recursive=True)
     html = F.coalesce(F.col(html_column), F.lit(""))
     plain = pages.select(
-        F.col(id_column).cast("bigint").alias("page_id"), F.col(url_column).alias("url"), html.alias("html"), F.sha1(html.cast("binary")).alias("sha1")
+        F.col(id_column).cast("bigint").alias("page_id"), F.col(url_column).alias("url"), html.alias("html"),
+        F.sha1(html.cast("binary")).alias("sha1"), *sort_key(id_column, url_column),
     )
 
     # Payloads that occur again: written down first, so that Spark knows their size when it joins them.
@@ -154,21 +165,20 @@ def write_archive(
         .select("sha1", "first_id")
     )
     again.write.parquet(f"{folder}/payloads")
-    cuts = range_cuts(pages, id_column, shard_rows)
+    cuts = range_cuts(pages, id_column, url_column, shard_rows)
 
     @F.pandas_udf("int")
-    def shard_of(ids: pd.Series) -> pd.Series:
-        known = ids.notna()
-        return pd.Series(np.where(known, np.searchsorted(cuts, ids.where(known, 0).to_numpy(np.int64), side="right"), 0))
+    def shard_of(place: pd.Series, spread: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(cuts, key) for key in zip(place.tolist(), spread.tolist())], dtype="int32")
 
     records = (
         plain.join(spark.read.parquet(f"{folder}/payloads"), "sha1", "left")
         .withColumn("refers_to", F.expr("CASE WHEN page_id > first_id THEN first_id END"))
-        .withColumn("shard", shard_of("page_id"))
-        .select("shard", "page_id", "url", "html", "sha1", "refers_to")
+        .withColumn("shard", shard_of("place", "spread"))
+        .select("shard", "page_id", "spread", "url", "html", "sha1", "refers_to")
         # More partitions than shards, so that few partitions get several.
         .repartition(4 * (len(cuts) + 1), "shard")
-        .sortWithinPartitions("shard", "page_id", "sha1", "url")
+        .sortWithinPartitions("shard", "page_id", "spread", "url", "sha1")
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -126,6 +126,13 @@ def test_small_payloads_and_null_ids(spark, scratch_dir):
     assert archive(pages.where("false"), f"{scratch_dir}/e")[1].count() == 0
 
 
+def test_pages_of_one_id_span_several_shards(spark, scratch_dir):
+    pages = spark.range(600).selectExpr("if(id % 3 = 0, id, if(id % 3 = 1, 7, null)) AS page_id", "concat('u', id) AS url", "repeat('x', id) AS html")
+    manifest, records = archive(pages, f"{scratch_dir}/f", shard_rows=32)
+    assert sorted(r.url for r in records.collect()) == sorted(f"u{i}" for i in range(600))
+    assert manifest.agg(F.max("records")).first()[0] < 100
+
+
 def test_records_are_separate_gzip_members():
     data = warc_archive.record(1, "http://a/", b"<p>", warc_archive.base32_sha1(b"<p>"), None, "2024-01-01T00:00:00Z")
     (headers, block), = warc_archive.read_records(io.BytesIO(gzip.decompress(data)))

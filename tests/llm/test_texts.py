@@ -262,7 +262,7 @@ def test_benchmark_overlap(spark, odd):
         None,
     ]
     documents = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id bigint, text string, coverage double")
-    benchmark = spark.createDataFrame([(7, item), (8, None), (9, "too short")], "item_id bigint, text string")
+    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, "too short")], "item_id bigint, text string")
     for size in (16 << 20, 20):
         rows = tiling.benchmark_overlap(documents, benchmark, block_chars=size).collect()
         assert {(r.doc_id, r.item_id, r.coverage, r.tiles) for r in rows} == {(0, 7, 1.0, 1), (1, 7, 1.0, 2), (4, 7, 1.0, 1)}
