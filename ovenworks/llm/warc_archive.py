@@ -176,8 +176,8 @@ def write_archive(
         .withColumn("refers_to", F.expr("CASE WHEN page_id > first_id THEN first_id END"))
         .withColumn("shard", shard_of("place", "spread"))
         .select("shard", "page_id", "spread", "url", "html", "sha1", "refers_to")
-        # More partitions than shards, so that few partitions get several.
-        .repartition(4 * (len(cuts) + 1), "shard")
+        # One shard to a task; by hash, several could meet in one.
+        .repartitionById(len(cuts) + 1, "shard")
         .sortWithinPartitions("shard", "page_id", "spread", "url", "sha1")
     )
 
