@@ -52,7 +52,7 @@ def start_stream(
         return sp.append_alerts(sp.late_line_alerts_stream(lines, orders), table, checkpoint, trigger)
     catalog = [read_table(spark, catalog_dir, table_name) for table_name in (PRODUCT_TYPES, PRODUCTS)]
     if name == "hourly-revenue":
-        return sp.hourly_revenue_batches(sp.fact_with_arrival(lines, orders, *catalog), output, trigger=trigger)
+        return sp.hourly_revenue_batches(sp.fact_with_arrival_stream(lines, orders, *catalog), output, trigger=trigger)
     if name == "bounded-sales-fact":
         return append_bounded_fact(lines, orders, *catalog, output, trigger=trigger)
     fact = sp.sales_fact_stream(lines, orders, *catalog)
