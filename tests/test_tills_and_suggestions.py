@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,25 @@ def test_sequences_equal_a_plain_count(spark):
     want = plain_sequences(days, 0.15)
     assert {tuple(r.sequence): r.days for r in got} == want and len(got) == len(want) and max(map(len, want)) >= 3
     assert all(r.length == len(r.sequence) and r.support == r.days / 30 for r in got)
+
+
+def test_sequences_of_busy_days_store_no_occurrences(spark, scratch_dir):
+    rng, start = random.Random(5), dt.datetime(2015, 3, 1, 8)
+    sales = [
+        (1, 1000 * day + at, start + dt.timedelta(days=day, seconds=at), f"{t}_m")
+        for day in range(3)
+        for at in range(300)
+        for t in rng.sample("abcdefgh", 2)
+    ]
+    fact = spark.createDataFrame(sales, "till_id bigint, order_id bigint, order_timestamp timestamp, pizza_id string")
+    products = spark.createDataFrame([(f"{t}_m", t) for t in "abcdefgh"], "pizza_id string, pizza_type_id string")
+    folder = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(scratch_dir)
+    try:
+        found = order_sequences.frequent_sequences(fact, products, 1.0).groupBy("length").count().collect()
+    finally:
+        spark.sparkContext._jsc.sc().setCheckpointDir(folder)
+    counts = {r.length: r["count"] for r in found}
+    assert [counts[n] for n in (1, 2)] == [8, 64] and max(counts) >= 4
+    stored = sum(f.stat().st_size for f in Path(scratch_dir).rglob("part-*"))
+    assert stored < 40 * (len(sales) + sum(counts.values()))
