@@ -41,6 +41,12 @@ def test_month_close_equals_the_fact_built_at_that_time(spark, any_data_dir):
         assert rows[2015, month].revenue_at_close == pytest.approx(own.s or 0)
 
 
+def test_month_close_groups_raw_lines_once(spark, data_dir):
+    plan = jobs.month_close_restatement(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    # In the tasks that read them, then over all.
+    assert plan.count("HashAggregate(keys=[order_details_id") == 2
+
+
 def test_sql_over_the_stored_fact(spark, data_dir):
     sold = {r.pizza_type_id: r for r in jobs.stored_fact_sql(spark, data_dir).collect()}
     rows = [r for r in jobs.build_sales_fact(spark, data_dir).collect() if "mozzarella" in r.ingredient_list]
