@@ -647,10 +647,15 @@ def category_share_by_month(fact: DataFrame) -> DataFrame:
 def basket_size_by_hour(fact: DataFrame) -> DataFrame:
     """Orders per hour of day by basket size (distinct product types on the order), for
     kitchen load planning.  An order is an (order_id, order_timestamp) pair of the fact."""
-    per_order = fact.groupBy("order_id", "order_timestamp").agg(
-        F.countDistinct("pizza_type_id").alias("basket_size")
+    # The last row of an order, sorted by type, tells how many types came before it.  Counting distinct types by
+    # grouping would keep every order of a task in memory several times.
+    by_type = Window.partitionBy("order_id", "order_timestamp").orderBy("pizza_type_id")
+    numbered = fact.select(
+        "order_timestamp",
+        F.dense_rank().over(by_type).cast("bigint").alias("basket_size"),
+        F.lead(F.lit(True)).over(by_type).isNull().alias("_last"),
     )
-    return per_order.groupBy(utc_hour("order_timestamp").alias("hour"), "basket_size").agg(
+    return numbered.where("_last").groupBy(utc_hour("order_timestamp").alias("hour"), "basket_size").agg(
         F.count(F.lit(1)).alias("orders")
     )
 

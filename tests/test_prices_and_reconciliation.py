@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def test_month_close_groups_raw_lines_once(spark, data_dir):
     assert plan.count("HashAggregate(keys=[order_details_id") == 2
 
 
+def test_basket_sizes_hold_no_orders_in_memory(spark, data_dir):
+    plan = jobs.basket_size_by_hour(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "basket_size" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*order_timestamp", plan)
+
+
 def test_sql_over_the_stored_fact(spark, data_dir):
     sold = {r.pizza_type_id: r for r in jobs.stored_fact_sql(spark, data_dir).collect()}
     rows = [r for r in jobs.build_sales_fact(spark, data_dir).collect() if "mozzarella" in r.ingredient_list]
