@@ -86,6 +86,7 @@ def test_new_days_leave_earlier_ones_alone(spark, data_dir, scratch_dir):
     exact = fact.where(F.col("pizza_type_id").isin(types)).select("order_id").distinct().count()
     assert abs(order_summaries.distinct_orders(stored, dt.date(2015, 1, 1), dt.date(2015, 12, 31), types) - exact) <= 0.05 * exact
     assert order_summaries.distinct_orders(stored, dt.date(2014, 1, 1), dt.date(2014, 1, 2), types) == 0
+    fact.unpersist()
 
 
 def test_python_functions_need_no_copy_of_the_library_on_executors(tmp_path):
